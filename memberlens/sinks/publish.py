@@ -47,13 +47,14 @@ def as_text(df: DataFrame, headers: Mapping[str, str] | None = None) -> DataFram
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str],
               order_by: Sequence[str]) -> None:
     """Write a report as CSV with a header row, ordered, replacing the previous
-    file set.  Quotes are doubled, values are quoted only when needed, empty
-    text stays empty and no whitespace is trimmed."""
+    file set.  Quotes are doubled, values are quoted only when needed (empty
+    text is written as ``""`` so a one-column empty row is not a blank line)
+    and no whitespace is trimmed."""
     ordered = df.orderBy(*order_by)
     text = as_text(ordered.select(*headers.keys()), headers)
     (text.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
-     .option("emptyValue", "").option("nullValue", "")
+     .option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\n")
      .csv(path))
