@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,9 @@ class EngagementParams:
     as_of: str = DEFAULT_AS_OF
     fallback: bool = True
     channel: str = "email"
+    # ``(("opened", id), ("clicked", id))`` when the metric ids are known, which
+    # saves the catalogue scan over the events.
+    metric_ids: tuple[tuple[str, str], ...] | None = None
 
     def __post_init__(self):
         if self.n is not None and self.n < 0:
@@ -153,8 +157,11 @@ def campaign_recipients(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     # audience (one audience may hold a large share of all members).
     valid = members.where(F.col("profile_id").isNotNull() & (F.col("profile_id") != "")
                           & F.col("email").isNotNull() & (F.col("email") != ""))
+    # Hashing on (campaign, profile) before the distinct lets the later join
+    # with per-(campaign, profile) counts reuse this partitioning.
     return (valid.join(F.broadcast(resolved), ["audience_id", "kind"])
-            .select("campaign_id", "profile_id", "email").distinct())
+            .select("campaign_id", "profile_id", "email")
+            .repartition("campaign_id", "profile_id").distinct())
 
 
 def audience_sizes(campaigns: DataFrame, members: DataFrame) -> DataFrame:
@@ -290,6 +297,8 @@ class Engagement:
 
     @cached_property
     def metric_ids(self) -> dict[str, str]:
+        if self.params.metric_ids is not None:
+            return dict(self.params.metric_ids)
         return labelled_metric_ids(self.events)
 
     @cached_property
@@ -315,43 +324,78 @@ class Engagement:
             "campaign_id", "event_id", "label", "profile_id", "datetime",
             F.when(by_msg, F.lit("message")).when(by_name, F.lit("name")).alias("_match"))
 
+    @cached_property
+    def campaign_profile(self) -> DataFrame:
+        """One pass over the pairs: per (campaign, profile) the window events and
+        the matched events of each label.  A null profile is one group per
+        campaign, so the statistics still count its events.  Everything after
+        this works on per-profile counts, never on events."""
+        matched = F.col("_match").isNotNull()
+        aggs = []
+        for lab in LABELS:
+            is_lab = F.col("label") == lab
+            aggs += [F.count_if(is_lab).alias(f"{lab}_all"),
+                     F.count_if(is_lab & matched).alias(f"{lab}_matched")]
+        # Persisted: both the fallback flags and the counts read it, and Catalyst
+        # pushes the counts' profile filter below the aggregate, so the two
+        # branches would otherwise scan and shuffle the events separately.
+        return (self.pairs.groupBy("campaign_id", "profile_id").agg(*aggs)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
+    @cached_property
+    def fallback_flags(self) -> DataFrame:
+        """Per chosen campaign: window and matched totals of both labels and
+        whether each label falls back to counting every window event."""
+        per = self.campaign_profile.groupBy("campaign_id").agg(*[
+            F.sum(f"{lab}_{kind}").alias(f"{lab}_{kind}")
+            for lab in LABELS for kind in ("all", "matched")])
+        on = F.lit(self.params.fallback)
+        return (self.chosen.select("campaign_id").join(per, "campaign_id", "left")
+                .select("campaign_id", *[
+                    F.coalesce(F.col(f"{lab}_{kind}"), F.lit(0)).cast("bigint").alias(f"{lab}_{kind}")
+                    for lab in LABELS for kind in ("all", "matched")])
+                .select("*", *[((F.col(f"{lab}_matched") == 0) & on).alias(f"{lab}_fallback")
+                               for lab in LABELS]))
+
     @cached_property
     def stats(self) -> DataFrame:
         """Per (chosen campaign, label): events in the window, events matched,
         and whether the take-all fallback applies.  Two rows per campaign."""
-        counts = self.pairs.groupBy("campaign_id", "label").agg(
-            F.count(F.lit(1)).alias("in_window"),
-            F.count("_match").alias("matched"))
-        grid = self.chosen.select("campaign_id", F.explode(F.array(*[F.lit(x) for x in LABELS]))
-                                  .alias("label"))
-        return (grid.join(counts, ["campaign_id", "label"], "left")
-                .select("campaign_id", "label",
-                        F.coalesce(F.col("in_window"), F.lit(0)).cast("bigint").alias("in_window"),
-                        F.coalesce(F.col("matched"), F.lit(0)).cast("bigint").alias("matched"))
-                .withColumn("fallback", (F.col("matched") == 0) & F.lit(self.params.fallback)))
+        flags = self.fallback_flags
+        rows = [flags.select("campaign_id", F.lit(lab).alias("label"),
+                             F.col(f"{lab}_all").alias("in_window"),
+                             F.col(f"{lab}_matched").alias("matched"),
+                             F.col(f"{lab}_fallback").alias("fallback"))
+                for lab in LABELS]
+        return rows[0].unionByName(rows[1])
+
+    def _flags(self) -> DataFrame:
+        flags = self.fallback_flags.select("campaign_id", *[f"{lab}_fallback" for lab in LABELS])
+        n, _, _ = self.span
+        return F.broadcast(flags) if n <= self.broadcast_rows else flags
 
     @cached_property
     def attributed(self) -> DataFrame:
         """Pairs that count: matched by message, by name, or through the fallback."""
-        flags = self.stats.select("campaign_id", "label", "fallback")
-        n, _, _ = self.span
-        if 2 * n <= self.broadcast_rows:
-            flags = F.broadcast(flags)
-        matched_by = F.coalesce(F.col("_match"),
-                                F.when(F.col("fallback"), F.lit("fallback")))
-        return (self.pairs.join(flags, ["campaign_id", "label"])
+        fallback = F.when(F.col("label") == "opened", F.col("opened_fallback")) \
+            .otherwise(F.col("clicked_fallback"))
+        matched_by = F.coalesce(F.col("_match"), F.when(fallback, F.lit("fallback")))
+        return (self.pairs.join(self._flags(), "campaign_id")
                 .select("campaign_id", "event_id", "label", "profile_id", "datetime",
                         matched_by.alias("matched_by"))
                 .where(F.col("matched_by").isNotNull()))
 
     @cached_property
     def profile_counts(self) -> DataFrame:
-        """Opens and clicks per (campaign, profile), every repeat counted."""
-        return (self.attributed
-                .where(F.col("profile_id").isNotNull() & (F.col("profile_id") != ""))
-                .groupBy("campaign_id", "profile_id")
-                .agg(F.count_if(F.col("label") == "opened").alias("opened"),
-                     F.count_if(F.col("label") == "clicked").alias("clicked")))
+        """Opens and clicks per (campaign, profile), every repeat counted: the
+        matched events, or all window events where the label falls back."""
+        cp = self.campaign_profile.where(F.col("profile_id").isNotNull()
+                                         & (F.col("profile_id") != ""))
+        counts = [F.when(F.col(f"{lab}_fallback"), F.col(f"{lab}_all"))
+                  .otherwise(F.col(f"{lab}_matched")).cast("bigint").alias(lab) for lab in LABELS]
+        return (cp.join(self._flags(), "campaign_id")
+                .select("campaign_id", "profile_id", *counts)
+                .where((F.col("opened") > 0) | (F.col("clicked") > 0)))
 
     @cached_property
     def recipients(self) -> DataFrame:
