@@ -52,3 +52,26 @@ def has_message(message_ids: Column, campaign_id: Column, msg: Column) -> Column
     return F.coalesce(
         F.array_contains(campaign_message_ids(message_ids, campaign_id), msg),
         F.lit(False))
+
+
+def event_match_parts(msg: Column, name: Column, message_ids: Column, campaign_id: Column,
+                      campaign: Column) -> tuple[Column, Column]:
+    """(matched by message id, matched by name) for an event's extracted message
+    id and campaign name against one campaign."""
+    return has_message(message_ids, campaign_id, msg), names_overlap(name, campaign)
+
+
+def event_matches_campaign(props: Column, message_ids: Column, campaign_id: Column,
+                           campaign: Column) -> Column:
+    """True if the event's first message id belongs to the campaign or the
+    campaign names overlap; empty or null properties give false."""
+    by_msg, by_name = event_match_parts(message_id(props), campaign_name(props), message_ids,
+                                        campaign_id, campaign)
+    return by_msg | by_name
+
+
+def json_field(doc: Column, path: str, default: str | None = None) -> Column:
+    """A field of a JSON text by JSONPath (``$.a.b``), or ``default`` when the
+    key is missing."""
+    value = F.get_json_object(doc, path)
+    return value if default is None else F.coalesce(value, F.lit(default))

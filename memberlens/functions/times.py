@@ -67,3 +67,8 @@ def whole_seconds(ts: Column) -> Column:
 def instant_literal(text: str) -> Column:
     """A literal instant from ISO-8601 text (for parameters such as ``as_of``)."""
     return F.lit(text).cast("timestamp")
+
+
+def format_day(ts: Column) -> Column:
+    """Year-month-day text of a date or time."""
+    return F.date_format(ts, "yyyy-MM-dd")

@@ -9,6 +9,7 @@ other routes still run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from memberlens.plans import engagement as eng
 from memberlens.plans import logins, loyalty, subscriptions
-from memberlens.sinks.publish import EmptyPublishError, publish_table
+from memberlens.sinks.publish import EmptyPublishError, publish_table, write_csv
 from memberlens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 HORIZON_ROUTES = {"1 Week": 1, "2 Weeks": 2, "4 Weeks": 4, "6 Weeks": 6}
 ROUTES = ("All Members", "Logged In", "Bundle Credits", "Gold Stars", *HORIZON_ROUTES)
 
@@ -66,6 +69,23 @@ def route_reports(tables: Tables, routes: Sequence[str]):
     return reports
 
 
+# The order each route's CSV export is written in.
+ROUTE_ORDER = {"All Members": ("date", "email"), "Logged In": ("time", "id"),
+               "Bundle Credits": ("position",), "Gold Stars": ("email",)}
+
+
+def export_csv(spark: SparkSession, tables_root: str, out_root: str,
+               routes: Sequence[str] = ROUTES) -> None:
+    """Write every route's report as a CSV file set with its display headers,
+    in the report's order, replacing the previous export of that route."""
+    tables = Tables(spark, tables_root)
+    for route, (build, headers) in route_reports(tables, routes).items():
+        report = build()
+        order = ROUTE_ORDER.get(route, ("email",))
+        write_csv(report, f"{out_root.rstrip('/')}/{route.replace(' ', '_')}", headers,
+                  [c for c in order if c in report.columns])
+
+
 def dashboard_refresh(spark: SparkSession, tables_root: str, destination_root: str,
                       routes: Sequence[str] = ROUTES, allow_empty: bool = False) -> DataFrame:
     """Publish every enabled route below ``destination_root``; one status row per
@@ -82,7 +102,10 @@ def dashboard_refresh(spark: SparkSession, tables_root: str, destination_root: s
             result = publish_table(report, dest, allow_empty=allow_empty, headers=headers)
             status.append((route, result.rows, result.columns, "published"))
         except EmptyPublishError:
+            log.warning("route %s: refusing to publish zero rows", route)
             status.append((route, 0, len(headers), "failed"))
-        except Exception:  # a failing report must not stop the other routes
+        except Exception:
+            # A failing report must not stop the other routes.
+            log.exception("route %s failed", route)
             status.append((route, 0, len(headers), "failed"))
     return spark.createDataFrame(status, "route STRING, rows BIGINT, columns INT, status STRING")

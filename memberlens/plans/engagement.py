@@ -31,10 +31,9 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.properties import (
     campaign_name,
-    has_message,
+    event_match_parts,
     is_flow,
     message_id,
-    names_overlap,
 )
 from memberlens.functions.text import normalize_email
 from memberlens.functions.times import (
@@ -45,6 +44,7 @@ from memberlens.functions.times import (
     whole_seconds,
 )
 from memberlens.operators.intervals import DEFAULT_BROADCAST_ROWS, join_in_windows
+from memberlens.operators.relational import drop_blank_keys
 
 OPENED_METRIC = "Opened Email"
 CLICKED_METRIC = "Clicked Email"
@@ -155,8 +155,7 @@ def campaign_recipients(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     # (campaign, audience) pairs: bounded by the campaigns dimension, so the
     # member table is streamed past a broadcast copy and never shuffled by
     # audience (one audience may hold a large share of all members).
-    valid = members.where(F.col("profile_id").isNotNull() & (F.col("profile_id") != "")
-                          & F.col("email").isNotNull() & (F.col("email") != ""))
+    valid = drop_blank_keys(members, ["profile_id", "email"])
     # Hashing on (campaign, profile) before the distinct lets the later join
     # with per-(campaign, profile) counts reuse this partitioning.
     return (valid.join(F.broadcast(resolved), ["audience_id", "kind"])
@@ -318,8 +317,9 @@ class Engagement:
         joined = join_in_windows(self.window_events, "datetime", windows, "window_start",
                                  "window_end", window_rows=n, salt_key="event_id",
                                  broadcast_rows=self.broadcast_rows)
-        by_msg = has_message(F.col("message_ids"), F.col("campaign_id"), F.col("message_id"))
-        by_name = names_overlap(F.col("campaign_name"), F.col("campaign"))
+        by_msg, by_name = event_match_parts(F.col("message_id"), F.col("campaign_name"),
+                                            F.col("message_ids"), F.col("campaign_id"),
+                                            F.col("campaign"))
         return joined.select(
             "campaign_id", "event_id", "label", "profile_id", "datetime",
             F.when(by_msg, F.lit("message")).when(by_name, F.lit("name")).alias("_match"))
@@ -389,8 +389,7 @@ class Engagement:
     def profile_counts(self) -> DataFrame:
         """Opens and clicks per (campaign, profile), every repeat counted: the
         matched events, or all window events where the label falls back."""
-        cp = self.campaign_profile.where(F.col("profile_id").isNotNull()
-                                         & (F.col("profile_id") != ""))
+        cp = drop_blank_keys(self.campaign_profile, ["profile_id"])
         counts = [F.when(F.col(f"{lab}_fallback"), F.col(f"{lab}_all"))
                   .otherwise(F.col(f"{lab}_matched")).cast("bigint").alias(lab) for lab in LABELS]
         return (cp.join(self._flags(), "campaign_id")

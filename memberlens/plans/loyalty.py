@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from memberlens.functions.text import POINTS_STATUS_LABELS, fill_missing, map_labels, normalize_email
 from memberlens.functions.times import epoch_day_number, epoch_to_day, epoch_to_instant
 from memberlens.operators.ranking import day_cutoff, number_rows
+from memberlens.operators.relational import (
+    exclude_ids,
+    join_users,
+    product_lines,
+    with_count_equal_to,
+)
 from memberlens.plans.subscriptions import (
     MEMBERSHIP_PRODUCTS,
     live_subscriptions,
@@ -35,8 +41,7 @@ def points_ledger(points: DataFrame, users: DataFrame, limit: int = DEFAULT_LIMI
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
-    accounts = users.select(F.col("ID").alias("user_id"), "user_email")
-    known = points.join(accounts, "user_id").select(
+    known = join_users(points, users, "user_id", ["user_email"]).select(
         "transaction_date",
         epoch_day_number(F.col("transaction_date")).alias("_day"),
         normalize_email(F.col("user_email")).alias("email"),
@@ -68,9 +73,8 @@ POINTS_LEDGER_ORDER = ("position",)
 
 def unlock_rules(rules: DataFrame, excluded: Sequence[int] = EXCLUDED_MODULES) -> DataFrame:
     """Rules that count as required unlocks."""
-    return rules.where((F.col("trigger_slug") == UNLOCK_TRIGGER)
-                       & F.col("trigger_points").isNotNull()
-                       & ~F.col("id").isin(*excluded))
+    return exclude_ids(rules.where((F.col("trigger_slug") == UNLOCK_TRIGGER)
+                                   & F.col("trigger_points").isNotNull()), "id", excluded)
 
 
 def required_unlocks(rules: DataFrame, excluded: Sequence[int] = EXCLUDED_MODULES) -> DataFrame:
@@ -84,7 +88,7 @@ def redemptions(points: DataFrame) -> DataFrame:
 
 def module_unlock_counts(points: DataFrame, excluded: Sequence[int] = EXCLUDED_MODULES) -> DataFrame:
     """Distinct non-excluded modules redeemed per account (deleted accounts too)."""
-    return (redemptions(points).where(~F.col("module_id").isin(*excluded))
+    return (exclude_ids(redemptions(points), "module_id", excluded)
             .groupBy("user_id").agg(F.count_distinct("module_id").alias("unlocked")))
 
 
@@ -108,15 +112,11 @@ def gold_stars(users: DataFrame, posts: DataFrame, postmeta: DataFrame, items: D
     """
     required = required_unlocks(rules, excluded).where(F.col("required") > 0)
     unlocked = module_unlock_counts(points, excluded)
-    qualified = unlocked.join(F.broadcast(required), unlocked["unlocked"] == required["required"]) \
+    qualified = with_count_equal_to(unlocked, "unlocked", required, "required") \
         .select("user_id", "unlocked", "required")
-    product_lines = (items.select("order_item_id", "order_id")
-                     .join(itemmeta.where((F.col("meta_key") == "_product_id")
-                                          & F.col("meta_value").isin(*products)),
-                           "order_item_id", "left_semi"))
+    lines = product_lines(items, itemmeta, products)
     live = live_owners(posts, postmeta, users)
-    matched = live.join(product_lines.withColumnRenamed("order_id", "subscription_id"),
-                        "subscription_id")
+    matched = live.join(lines.withColumnRenamed("order_id", "subscription_id"), "subscription_id")
     accounts = users.select(F.col("ID").alias("user_id"),
                             normalize_email(F.col("user_email")).alias("email"))
     rows = matched.join(qualified, "user_id").join(accounts, "user_id")
@@ -133,7 +133,7 @@ def module_progress(users: DataFrame, posts: DataFrame, postmeta: DataFrame,
     required_ids = unlock_rules(rules, excluded).select(F.col("id").alias("module_id")) \
         .withColumn("_req", F.lit(True))
     n_required = required_unlocks(rules, excluded)
-    redeemed = (redemptions(points).where(~F.col("module_id").isin(*excluded))
+    redeemed = (exclude_ids(redemptions(points), "module_id", excluded)
                 .select("user_id", "module_id").distinct()
                 .join(F.broadcast(required_ids), "module_id", "left"))
     per_user = redeemed.groupBy("user_id").agg(

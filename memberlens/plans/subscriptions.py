@@ -25,6 +25,7 @@ from memberlens.functions.text import (
 from memberlens.functions.times import calendar_date, month_start
 from memberlens.operators.attributes import attribute_columns, attribute_value, has_attribute
 from memberlens.operators.ranking import first_per_key
+from memberlens.operators.relational import attach_counts
 
 SUBSCRIPTION = "shop_subscription"
 ORDER = "shop_order"
@@ -128,10 +129,10 @@ def subscriber_report(users: DataFrame, usermeta: DataFrame, posts: DataFrame,
     names = member_names(usermeta)
     accounts = users.select(F.col("ID").alias("user_id"), "user_email")
     plan = F.col("billing_period")
-    return (first.join(paying, "user_id", "left_semi")
+    base = (first.join(paying, "user_id", "left_semi")
             .join(accounts, "user_id")
-            .join(names, "user_id", "left")
-            .join(cancels, "user_id", "left")
+            .join(names, "user_id", "left"))
+    return (attach_counts(base, cancels, "user_id", ["cancels"])
             .select(
                 "user_id",
                 calendar_date(F.col("post_date")).alias("date"),
@@ -140,7 +141,7 @@ def subscriber_report(users: DataFrame, usermeta: DataFrame, posts: DataFrame,
                 map_labels(F.col("post_status"), SUBSCRIPTION_STATUS_LABELS).alias("status"),
                 F.when(is_missing(plan), F.lit(""))
                 .otherwise(map_labels(plan, BILLING_PERIOD_LABELS)).alias("payment_plan"),
-                F.coalesce(F.col("cancels"), F.lit(0)).cast("bigint").alias("number_of_cancels"),
+                F.col("cancels").alias("number_of_cancels"),
             ))
 
 

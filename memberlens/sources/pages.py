@@ -33,26 +33,37 @@ EVENT_PAGE_SCHEMA = (
     "STRUCT<data: STRUCT<id: STRING>>>>>, links STRUCT<next: STRING>, metric_id STRING")
 
 
-def read_campaign_pages(spark: SparkSession, list_path: str, detail_path: str) -> DataFrame:
-    """One row per campaign: list pages (per ``channel=`` folder) joined with
-    detail documents on id.  Missing name or status becomes ''; missing times
-    stay null; empty or null message ids are dropped; audiences keep order."""
+def read_campaigns(spark: SparkSession, list_path: str) -> DataFrame:
+    """Campaign list pages (one folder per ``channel=``) flattened to id, name,
+    status and times; a missing name or status becomes ''."""
     pages = spark.read.schema(CAMPAIGN_LIST_SCHEMA).json(list_path)
-    listed = pages.select("channel", F.explode("data").alias("c")).select(
+    return pages.select("channel", F.explode("data").alias("c")).select(
         F.col("c.id").alias("id"),
         F.coalesce(F.col("c.attributes.name"), F.lit("")).alias("name"),
         F.coalesce(F.col("c.attributes.status"), F.lit("")).alias("status"),
         "channel",
         F.col("c.attributes.send_time").alias("send_time"),
         F.col("c.attributes.created_at").alias("created_at"))
-    details = spark.read.schema(CAMPAIGN_DETAIL_SCHEMA).json(detail_path).select(
+
+
+def read_campaign_details(spark: SparkSession, detail_path: str) -> DataFrame:
+    """Campaign detail documents (``data`` is one object): included audience ids
+    in order, and message ids without empty or null ones."""
+    no_ids = F.array().cast("array<struct<id:string>>")
+    return spark.read.schema(CAMPAIGN_DETAIL_SCHEMA).json(detail_path).select(
         F.col("data.id").alias("id"),
         F.coalesce(F.col("data.attributes.audiences.included"),
                    F.array().cast("array<string>")).alias("audiences"),
         F.filter(F.transform(F.coalesce(F.col("data.relationships.`campaign-messages`.data"),
-                                        F.array().cast("array<struct<id:string>>")),
+                                        no_ids),
                              lambda m: m["id"]),
                  lambda m: m.isNotNull() & (m != "")).alias("message_ids"))
+
+
+def read_campaign_pages(spark: SparkSession, list_path: str, detail_path: str) -> DataFrame:
+    """One row per campaign: list pages joined with detail documents on id."""
+    listed = read_campaigns(spark, list_path)
+    details = read_campaign_details(spark, detail_path)
     return listed.join(details, "id", "left").select(
         "id", "name", "status", "channel", "send_time", "created_at",
         F.coalesce("audiences", F.array().cast("array<string>")).alias("audiences"),

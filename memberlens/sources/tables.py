@@ -7,6 +7,7 @@ declared schema, so Catalyst prunes columns and pushes filters into the reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlens.sources.schemas import schema_of
 
@@ -20,6 +21,24 @@ def scan_table(spark: SparkSession, name: str, root: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def scan_jdbc_table(spark: SparkSession, name: str, url: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int = 1) -> DataFrame:
+    """Read one raw table from a database over JDBC, cast to its declared
+    schema.  With a numeric ``partition_column`` and bounds the read is split
+    into ``num_partitions`` parallel range queries."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    df = reader.load()
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                       for f in schema_of(name).fields])
+
+
 class Tables:
     """Lazy access to the raw tables below one folder: ``Tables(spark, root).wp_users``."""
 
