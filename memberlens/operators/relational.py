@@ -9,6 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest table broadcast on purpose; beyond it joins are left to adaptive
+# execution, which broadcasts only what it measured to be small.
+BROADCAST_ROWS_LIMIT = 1_000_000
+
+
+def broadcast_bounded(df: DataFrame, row_bound: int,
+                      limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when ``row_bound`` (an upper bound on its rows, counted
+    on the small input it comes from) is within ``limit``; otherwise leave the
+    join strategy to Spark."""
+    return F.broadcast(df) if row_bound <= limit else df
+
+
 def project_report(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Keep ``columns`` (source name -> display header), renamed, in that order;
     helper columns are dropped."""

@@ -44,7 +44,7 @@ from memberlens.functions.times import (
     whole_seconds,
 )
 from memberlens.operators.intervals import DEFAULT_BROADCAST_ROWS, join_in_windows
-from memberlens.operators.relational import drop_blank_keys
+from memberlens.operators.relational import broadcast_bounded, drop_blank_keys
 
 OPENED_METRIC = "Opened Email"
 CLICKED_METRIC = "Clicked Email"
@@ -152,15 +152,14 @@ def campaign_recipients(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     included = campaigns.select(F.col("id").alias("campaign_id"),
                                 F.explode("audiences").alias("audience_id")).distinct()
     resolved = included.join(audience_kinds(members), "audience_id")
-    # (campaign, audience) pairs: bounded by the campaigns dimension, so the
-    # member table is streamed past a broadcast copy and never shuffled by
-    # audience (one audience may hold a large share of all members).
+    # (campaign, audience) pairs come from the campaigns dimension; counted
+    # there, they bound the resolved table.  Broadcast, the member table is
+    # streamed past it and never shuffled by audience (one audience may hold a
+    # large share of all members).  The distinct combines copies map-side.
+    bound = included.count()
     valid = drop_blank_keys(members, ["profile_id", "email"])
-    # Hashing on (campaign, profile) before the distinct lets the later join
-    # with per-(campaign, profile) counts reuse this partitioning.
-    return (valid.join(F.broadcast(resolved), ["audience_id", "kind"])
-            .select("campaign_id", "profile_id", "email")
-            .repartition("campaign_id", "profile_id").distinct())
+    return (valid.join(broadcast_bounded(resolved, bound), ["audience_id", "kind"])
+            .select("campaign_id", "profile_id", "email").distinct())
 
 
 def audience_sizes(campaigns: DataFrame, members: DataFrame) -> DataFrame:
@@ -449,7 +448,9 @@ def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: Data
         "campaign_id",
         F.explode(F.filter(F.array(*[F.lit(int(h)) for h in horizons]),
                            lambda h: h >= F.col("rank"))).alias("horizon"))
-    per = eng.recipient_counts.join(F.broadcast(horizon_of), "campaign_id")
+    n, _, _ = eng.span
+    per = eng.recipient_counts.join(broadcast_bounded(horizon_of, n * len(horizons)),
+                                    "campaign_id")
     return (per.groupBy("horizon", normalize_email(F.col("email")).alias("email"))
             .agg(F.sum("opened").cast("bigint").alias("opened"),
                  F.sum("clicked").cast("bigint").alias("clicked"))
@@ -512,7 +513,8 @@ def first_open_delays(campaigns: DataFrame, events: DataFrame,
     opens = eng.attributed.where((F.col("label") == "opened") & F.col("profile_id").isNotNull()
                                  & (F.col("profile_id") != ""))
     first = opens.groupBy("campaign_id", "profile_id").agg(F.min("datetime").alias("first_open"))
-    return first.join(F.broadcast(anchors), "campaign_id").select(
+    n, _, _ = eng.span
+    return first.join(broadcast_bounded(anchors, n), "campaign_id").select(
         "campaign_id", "profile_id",
         (F.unix_seconds(F.col("first_open")) - F.unix_seconds(F.col("anchor"))).alias("delay"))
 

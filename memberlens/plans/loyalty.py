@@ -11,6 +11,7 @@ from memberlens.functions.text import POINTS_STATUS_LABELS, fill_missing, map_la
 from memberlens.functions.times import epoch_day_number, epoch_to_day, epoch_to_instant
 from memberlens.operators.ranking import day_cutoff, number_rows
 from memberlens.operators.relational import (
+    broadcast_bounded,
     exclude_ids,
     join_users,
     product_lines,
@@ -135,7 +136,7 @@ def module_progress(users: DataFrame, posts: DataFrame, postmeta: DataFrame,
     n_required = required_unlocks(rules, excluded)
     redeemed = (exclude_ids(redemptions(points), "module_id", excluded)
                 .select("user_id", "module_id").distinct()
-                .join(F.broadcast(required_ids), "module_id", "left"))
+                .join(broadcast_bounded(required_ids, rules.count()), "module_id", "left"))
     per_user = redeemed.groupBy("user_id").agg(
         F.count_if(F.coalesce(F.col("_req"), F.lit(False))).alias("done"),
         F.count_if(F.col("_req").isNull()).alias("extra"))
@@ -161,8 +162,9 @@ def module_popularity(points: DataFrame, rules: DataFrame,
     per_module = redemptions(points).groupBy("module_id").agg(
         F.count_distinct("user_id").alias("members"),
         F.count(F.lit(1)).alias("redemptions"))
-    return (per_module.join(F.broadcast(names), "module_id", "left")
-            .join(F.broadcast(required_ids), "module_id", "left")
+    n_rules = rules.count()
+    return (per_module.join(broadcast_bounded(names, n_rules), "module_id", "left")
+            .join(broadcast_bounded(required_ids, n_rules), "module_id", "left")
             .select("module_id", "rule_name", "members", "redemptions",
                     F.coalesce(F.col("required"), F.lit(False)).alias("required")))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions.times import parse_instant
+from memberlens.operators.relational import broadcast_bounded
 
 CAMPAIGN_LIST_SCHEMA = (
     "data ARRAY<STRUCT<id: STRING, attributes: STRUCT<name: STRING, status: STRING, "
@@ -114,7 +115,7 @@ def read_event_pages(spark: SparkSession, events_path: str, metrics_path: str):
     metrics = read_metric_pages(spark, metrics_path)
     good = (rows.where(F.col("datetime").isNotNull()).drop("datetime_text")
             .dropDuplicates(["event_id"])
-            .join(F.broadcast(metrics), "metric_id", "left")
+            .join(broadcast_bounded(metrics, metrics.count()), "metric_id", "left")
             .select("event_id", "metric_id", "metric_name", "profile_id", "datetime",
                     "event_properties"))
     bad = rows.where(F.col("datetime").isNull()).select(
