@@ -28,7 +28,8 @@ ROUTES = ("All Members", "Logged In", "Bundle Credits", "Gold Stars", *HORIZON_R
 
 
 def route_reports(tables: Tables, routes: Sequence[str]):
-    """``{route: (report DataFrame, display headers)}`` built lazily per route."""
+    """``{route: (report builder, display headers)}`` built lazily per route; the
+    ``_release`` entry, when present, frees the shared engagement data."""
     t = tables
     reports = {}
     if "All Members" in routes:
@@ -56,12 +57,22 @@ def route_reports(tables: Tables, routes: Sequence[str]):
 
         def horizons() -> DataFrame:
             if "df" not in shared:
+                hs = tuple(HORIZON_ROUTES[r] for r in wanted)
+                pipeline = eng.Engagement(t.campaigns, t.audience_members, t.email_events,
+                                          eng.EngagementParams(n=max(hs)))
+                shared["pipeline"] = pipeline
                 shared["df"] = eng.engagement_by_horizon(
-                    t.campaigns, t.audience_members, t.email_events,
-                    horizons=tuple(HORIZON_ROUTES[r] for r in wanted)
-                ).persist(StorageLevel.MEMORY_AND_DISK)
+                    t.campaigns, t.audience_members, t.email_events, horizons=hs,
+                    engagement=pipeline).persist(StorageLevel.MEMORY_AND_DISK)
             return shared["df"]
 
+        def release() -> None:
+            if "df" in shared:
+                shared.pop("df").unpersist()
+                shared.pop("pipeline").release()
+
+        reports["_release"] = release
+
         for route in wanted:
             h = HORIZON_ROUTES[route]
             reports[route] = (lambda h=h: horizons().where(F.col("horizon") == h).drop("horizon"),
@@ -79,11 +90,15 @@ def export_csv(spark: SparkSession, tables_root: str, out_root: str,
     """Write every route's report as a CSV file set with its display headers,
     in the report's order, replacing the previous export of that route."""
     tables = Tables(spark, tables_root)
-    for route, (build, headers) in route_reports(tables, routes).items():
+    reports = route_reports(tables, routes)
+    release = reports.pop("_release", None)
+    for route, (build, headers) in reports.items():
         report = build()
         order = ROUTE_ORDER.get(route, ("email",))
         write_csv(report, f"{out_root.rstrip('/')}/{route.replace(' ', '_')}", headers,
                   [c for c in order if c in report.columns])
+    if release:
+        release()
 
 
 def dashboard_refresh(spark: SparkSession, tables_root: str, destination_root: str,
@@ -95,7 +110,9 @@ def dashboard_refresh(spark: SparkSession, tables_root: str, destination_root: s
         raise ValueError(f"unknown routes: {unknown}")
     tables = Tables(spark, tables_root)
     status = []
-    for route, (build, headers) in route_reports(tables, routes).items():
+    reports = route_reports(tables, routes)
+    release = reports.pop("_release", None)
+    for route, (build, headers) in reports.items():
         dest = f"{destination_root.rstrip('/')}/{route.replace(' ', '_')}"
         try:
             report = build().select(*headers.keys())
@@ -108,4 +125,6 @@ def dashboard_refresh(spark: SparkSession, tables_root: str, destination_root: s
             # A failing report must not stop the other routes.
             log.exception("route %s failed", route)
             status.append((route, 0, len(headers), "failed"))
+    if release:
+        release()
     return spark.createDataFrame(status, "route STRING, rows BIGINT, columns INT, status STRING")

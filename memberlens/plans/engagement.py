@@ -270,6 +270,12 @@ class Engagement:
         self.params = params
         self.broadcast_rows = broadcast_rows
 
+    def release(self) -> None:
+        """Drop the persisted per-(campaign, profile) counts once the reports
+        built from this pipeline have been written."""
+        if "campaign_profile" in self.__dict__:
+            self.__dict__.pop("campaign_profile").unpersist()
+
     def with_params(self, **changes) -> "Engagement":
         return Engagement(self.campaigns, self.members, self.events,
                           replace(self.params, **changes), self.broadcast_rows)
@@ -435,15 +441,19 @@ CAMPAIGN_ENGAGEMENT_ORDER = ("email",)
 
 def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: DataFrame,
                           horizons: Sequence[int] = (1, 2, 4, 6),
-                          params: EngagementParams = EngagementParams()) -> DataFrame:
+                          params: EngagementParams = EngagementParams(),
+                          engagement: Engagement | None = None) -> DataFrame:
     """``campaign_engagement`` for several campaign counts in one job.
 
     Attribution and recipient counts are per campaign, so they are computed once
     for the largest horizon; a campaign of rank r then feeds every horizon >= r.
+    ``engagement`` may pass a pipeline built for the largest horizon, so the
+    caller can release its persisted counts afterwards.
     """
     if any(h < 0 for h in horizons):
         raise ValueError("horizons must not be negative")
-    eng = Engagement(campaigns, members, events, replace(params, n=max(horizons, default=0)))
+    eng = engagement if engagement is not None else Engagement(
+        campaigns, members, events, replace(params, n=max(horizons, default=0)))
     horizon_of = eng.chosen.select(
         "campaign_id",
         F.explode(F.filter(F.array(*[F.lit(int(h)) for h in horizons]),
