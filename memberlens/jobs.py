@@ -236,6 +236,11 @@ def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     return eng.approx_campaign_reach(t.campaigns, t.audience_members, t.email_events)
 
 
+def campaign_deliverability(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return eng.campaign_deliverability(t.campaigns, t.audience_members, t.email_events)
+
+
 def hourly_engagement_profile(spark: SparkSession, root: str) -> DataFrame:
     return eng.hourly_engagement_profile(_tables(spark, root).email_events)
 

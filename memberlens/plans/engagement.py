@@ -195,16 +195,19 @@ def _label_of(name: Column) -> Column:
     return expr
 
 
-def labelled_metric_ids(events: DataFrame) -> dict[str, str]:
-    """``{label: metric_id}`` for the opened and clicked metrics.
+def labelled_metric_ids(events: DataFrame,
+                        labels: dict[str, str] | None = None) -> dict[str, str]:
+    """``{label: metric_id}``: for each metric name in ``labels`` (default: the
+    opened and clicked metrics) the greatest metric id carrying that name.
 
-    At most two rows come back to the driver; the ids then become a literal
-    filter that Parquet applies while scanning the events.
+    One row per wanted name comes back to the driver; the ids then become a
+    literal filter that Parquet applies while scanning the events.
     """
-    rows = (events.where(F.col("metric_name").isin(*METRIC_LABELS))
+    labels = labels or METRIC_LABELS
+    rows = (events.where(F.col("metric_name").isin(*labels))
             .groupBy("metric_name").agg(F.max("metric_id").alias("metric_id"))
             .collect())
-    return {METRIC_LABELS[r["metric_name"]]: r["metric_id"] for r in rows}
+    return {labels[r["metric_name"]]: r["metric_id"] for r in rows}
 
 
 def event_message_keys(events: DataFrame) -> DataFrame:
@@ -586,3 +589,43 @@ def approx_campaign_reach(campaigns: DataFrame, members: DataFrame, events: Data
             .select("campaign_id",
                     F.coalesce(F.col("recipients_est"), F.lit(0.0)).alias("recipients_est"),
                     F.coalesce(F.col("openers_est"), F.lit(0.0)).alias("openers_est")))
+
+
+# Delivery metrics of the email service and the labels used for them.
+DELIVERY_LABELS = {"Received Email": "received", "Bounced Email": "bounced",
+                   "Unsubscribed": "unsubscribed", "Marked Email as Spam": "marked_spam"}
+
+
+def campaign_deliverability(campaigns: DataFrame, members: DataFrame, events: DataFrame,
+                            params: EngagementParams = EngagementParams(n=None, search="")
+                            ) -> DataFrame:
+    """Per chosen campaign: distinct recipient emails and the received, bounced,
+    unsubscribed and spam-complaint events that name the campaign (by message
+    id or campaign name) inside its attribution window, each event once, with
+    rates per recipient.  No take-all fallback: an unsubscribe is only charged
+    to a campaign that it names."""
+    engine = Engagement(campaigns, members, events, params)
+    n, lo, hi = engine.span
+    labels = tuple(DELIVERY_LABELS.values())
+    ids = labelled_metric_ids(events, DELIVERY_LABELS) if n else {}
+    ev = engagement_events(events, ids, lo, hi)
+    windows = engine.chosen.select("campaign_id", "campaign", "message_ids", "window_start",
+                                   "window_end")
+    pairs = join_in_windows(ev, "datetime", windows, "window_start", "window_end",
+                            window_rows=n, salt_key="event_id",
+                            broadcast_rows=engine.broadcast_rows)
+    by_msg, by_name = event_match_parts(F.col("message_id"), F.col("campaign_name"),
+                                        F.col("message_ids"), F.col("campaign_id"),
+                                        F.col("campaign"))
+    counts = (pairs.where(by_msg | by_name).groupBy("campaign_id")
+              .agg(*[F.count_if(F.col("label") == lab).alias(lab) for lab in labels]))
+    reach = engine.recipients.groupBy("campaign_id").agg(
+        F.count_distinct(normalize_email(F.col("email"))).alias("recipients"))
+    out = (engine.chosen.select("campaign_id", F.col("campaign").alias("name"))
+           .join(reach, "campaign_id", "left").join(counts, "campaign_id", "left")
+           .select("campaign_id", "name",
+                   *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                     for c in ("recipients", *labels)]))
+    return out.select("*", *[F.when(F.col("recipients") > 0, F.col(lab) / F.col("recipients"))
+                             .cast("double").alias(f"{lab}_rate")
+                             for lab in ("bounced", "unsubscribed", "marked_spam")])
