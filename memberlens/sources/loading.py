@@ -10,35 +10,58 @@ from pyspark.sql import functions as F
 from memberlens.functions.times import utc_date
 from memberlens.sinks.versioned import VersionedTable
 from memberlens.sources.schemas import NOT_NULL, SITE_TABLES, UNIQUE_FIRST_COLUMN, schema_of
-from memberlens.sources.tables import scan_table
+from memberlens.sources.tables import table_path
+
+
+def typed_scan(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Read a raw table with the file's own schema and cast every declared
+    column to its declared type; ``_bad_type`` marks rows where a present value
+    does not fit (a missing column reads as null)."""
+    raw = spark.read.parquet(table_path(root, name))
+    present = {f.name: f.dataType for f in raw.schema.fields}
+    cols, bad = [], F.lit(False)
+    for field in schema_of(name).fields:
+        if field.name not in present:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif present[field.name] == field.dataType:
+            cols.append(F.col(field.name))
+        else:
+            cast = F.col(field.name).try_cast(field.dataType)
+            cols.append(cast.alias(field.name))
+            bad = bad | (F.col(field.name).isNotNull() & cast.isNull())
+    return raw.select(*cols, bad.alias("_bad_type"))
 
 
 def check_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Split a table into rows that meet its declared rules and rows set aside.
 
-    A row is set aside when a never-null column is null, or when the table's
-    first column is a unique key and the row's key occurs more than once (every
-    copy is set aside).  Duplicate keys are found with a grouped count joined
-    back, so a key with many copies is reduced map-side before the shuffle.
+    A row is set aside when a value does not fit its declared type (the
+    ``_bad_type`` flag of ``typed_scan``, when present), a never-null column is
+    null, or the table's first column is a unique key and the row's key occurs
+    more than once (every copy is set aside).  Duplicate keys are found with a
+    grouped count joined back, so a key with many copies is reduced map-side
+    before the shuffle.
     """
-    bad_null = None
+    has_flag = "_bad_type" in df.columns
+    cols = [c for c in df.columns if c != "_bad_type"]
+    bad_type = F.col("_bad_type") if has_flag else F.lit(False)
+    bad_null = F.lit(False)
     for c in NOT_NULL.get(name, ()):
-        cond = F.col(c).isNull()
-        bad_null = cond if bad_null is None else bad_null | cond
-    bad_null = bad_null if bad_null is not None else F.lit(False)
-    flagged = df.withColumn("_bad_null", bad_null)
+        bad_null = bad_null | F.col(c).isNull()
+    flagged = df.select(*cols, bad_type.alias("_bad_type"), bad_null.alias("_bad_null"))
     if name in UNIQUE_FIRST_COLUMN:
-        key = df.columns[0]
+        key = cols[0]
         dups = (df.where(F.col(key).isNotNull()).groupBy(key).count()
                 .where(F.col("count") > 1).select(key, F.lit(True).alias("_dup")))
         flagged = flagged.join(dups, key, "left")
     else:
         flagged = flagged.withColumn("_dup", F.lit(None).cast("boolean"))
-    bad = F.col("_bad_null") | F.coalesce(F.col("_dup"), F.lit(False))
-    good = flagged.where(~bad).select(*df.columns)
+    bad = F.col("_bad_type") | F.col("_bad_null") | F.coalesce(F.col("_dup"), F.lit(False))
+    good = flagged.where(~bad).select(*cols)
     rejected = flagged.where(bad).select(
-        *df.columns,
-        F.when(F.col("_bad_null"), F.lit("null in a required column"))
+        *cols,
+        F.when(F.col("_bad_type"), F.lit("value does not fit its type"))
+        .when(F.col("_bad_null"), F.lit("null in a required column"))
         .otherwise(F.lit("repeated key")).alias("reason"))
     return good, rejected
 
@@ -49,12 +72,11 @@ def relational_table_load(spark: SparkSession, source_root: str, target_root: st
     pass the checks and the quarantined rest, and report the counts.
 
     Rows are counted with observed metrics while they are written, so no table
-    is read twice for its report line.  A value that does not fit its declared
-    type fails the scan itself, before anything is committed.
+    is read twice for its report line.
     """
     report = []
     for name in tables:
-        df = scan_table(spark, name, source_root)
+        df = typed_scan(spark, name, source_root)
         good, rejected = check_table(df, name)
         seen = Observation(f"load_{name}")
         kept = Observation(f"quarantine_{name}")

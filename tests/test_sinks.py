@@ -107,3 +107,16 @@ def test_as_text_renders_dates_and_nulls(spark):
     df = spark.createDataFrame([(dt.date(2024, 2, 3), None, 5)], "d DATE, s STRING, n BIGINT")
     assert tuple(publish.as_text(df).first()) == ("2024-02-03", "", "5")
     assert publish.as_text(df).select(F.col("n")).schema[0].dataType.typeName() == "string"
+
+
+def test_checked_load_quarantines_bad_rows(spark, scratch):
+    from memberlens.sources.loading import relational_table_load
+
+    root = f"{scratch}/tables"
+    # Made-up rules table: id 2 repeats, id 3 has a null slug, id 'x' is not a number.
+    spark.createDataFrame([("1", "a", 5, "r1"), ("2", "b", 5, "r2"), ("2", "b", 5, "r2"),
+                           ("3", None, 5, "r3"), ("x", "c", 5, "r4")],
+                          "id STRING, trigger_slug STRING, trigger_points BIGINT, rule_name STRING") \
+        .write.parquet(f"{root}/wp_wlpoints_point_rules.parquet")
+    out = relational_table_load(spark, root, f"{scratch}/loaded", ["wp_wlpoints_point_rules"])
+    assert [tuple(r) for r in out.collect()] == [("wp_wlpoints_point_rules", 1, 4, 4)]
