@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions.times import utc_date
@@ -71,20 +71,19 @@ def relational_table_load(spark: SparkSession, source_root: str, target_root: st
     """Load each raw site table with its declared schema, write the rows that
     pass the checks and the quarantined rest, and report the counts.
 
-    Rows are counted with observed metrics while they are written, so no table
-    is read twice for its report line.
+    Rows are counted on the written versions, where Parquet answers a count
+    from file footers without reading the data again.
     """
     report = []
     for name in tables:
         df = typed_scan(spark, name, source_root)
         good, rejected = check_table(df, name)
-        seen = Observation(f"load_{name}")
-        kept = Observation(f"quarantine_{name}")
-        VersionedTable(spark, f"{target_root}/{name}").replace(
-            good.observe(seen, F.count(F.lit(1)).alias("n")))
-        VersionedTable(spark, f"{target_root}/_quarantine/{name}").replace(
-            rejected.observe(kept, F.count(F.lit(1)).alias("n")))
-        report.append((name, int(seen.get["n"]), int(kept.get["n"]), len(schema_of(name).fields)))
+        loaded = VersionedTable(spark, f"{target_root}/{name}")
+        loaded.replace(good)
+        quarantine = VersionedTable(spark, f"{target_root}/_quarantine/{name}")
+        quarantine.replace(rejected)
+        report.append((name, loaded.current().count(), quarantine.current().count(),
+                       len(schema_of(name).fields)))
     return spark.createDataFrame(report, "table_name STRING, rows BIGINT, quarantined BIGINT, "
                                          "columns INT")
 
