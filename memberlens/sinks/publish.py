@@ -187,12 +187,9 @@ def write_batches(df: DataFrame, destination: str, position: str,
 
 
 def _committed_batches(table: VersionedTable) -> set[int]:
-    commits = table._commits()
-    if commits is None:
-        return set()
     done = set()
-    for row in commits.select("note").collect():
-        done.update(int(b) for b in (row["note"] or "").split(",") if b)
+    for record in table.commit_records():
+        done.update(int(b) for b in (record["note"] or "").split(",") if b)
     return done
 
 

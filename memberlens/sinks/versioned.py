@@ -19,11 +19,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = StructType([StructField("key", StringType()), StructField("version", StringType()),
-                            StructField("note", StringType()), StructField("schema", StringType())])
 
 
 class VersionedTable:
@@ -35,26 +32,37 @@ class VersionedTable:
         self.fmt = fmt
         self._staged: dict[str, str] = {}
 
-    def _exists(self, path: str) -> bool:
+    # Commit records are tiny JSON files handled through the Hadoop file
+    # system the cluster uses, so committing and looking up versions costs no
+    # Spark job.
+
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
-    def _commits(self) -> DataFrame | None:
-        """All commit records, or None before the first commit."""
-        folder = f"{self.path}/_commits"
-        if not self._exists(folder):
-            return None
-        return (self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true").json(folder))
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def latest_commit(self):
-        """The latest commit record as a Row, or None."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.col("key").desc()).limit(1).first()
+    def commit_records(self) -> list[dict]:
+        """Every commit record, oldest first."""
+        fs, folder = self._fs_path(f"{self.path}/_commits")
+        if not fs.exists(folder):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        names = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                       if st.getPath().getName().endswith(".json"))
+        records = []
+        for name in names:
+            _, path = self._fs_path(f"{self.path}/_commits/{name}")
+            stream = fs.open(path)
+            try:
+                records.append(json.loads(jvm.org.apache.commons.io.IOUtils.toString(
+                    stream, "UTF-8")))
+            finally:
+                stream.close()
+        return records
+
+    def latest_commit(self) -> dict | None:
+        records = self.commit_records()
+        return records[-1] if records else None
 
     def current(self) -> DataFrame | None:
         """The committed content, or None when nothing was committed yet."""
@@ -93,11 +101,7 @@ class VersionedTable:
 
     def committed_versions(self) -> list[tuple[str, str | None]]:
         """``(version, schema)`` of every commit, oldest first."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        return [(r["version"], r["schema"])
-                for r in commits.orderBy("key").select("version", "schema").collect()]
+        return [(r["version"], r["schema"]) for r in self.commit_records()]
 
     def read_all(self) -> DataFrame | None:
         """The union of every committed version (for append-only tables)."""
@@ -110,11 +114,20 @@ class VersionedTable:
         return out
 
     def commit(self, version: str, note: str = "") -> None:
-        """Make a staged version the current content."""
+        """Make a staged version the current content: the record is written to a
+        hidden file and renamed into place, so readers never see half a record."""
         key = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
-        record = self.spark.createDataFrame([(key, version, note, self._staged.get(version))],
-                                            COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{key}")
+        record = json.dumps({"key": key, "version": version, "note": note,
+                             "schema": self._staged.get(version)})
+        fs, tmp = self._fs_path(f"{self.path}/_commits/.{key}.tmp")
+        _, final = self._fs_path(f"{self.path}/_commits/{key}.json")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(record.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not commit {version} to {self.path}")
 
     def replace(self, df: DataFrame, note: str = "", partition_by: list[str] | None = None,
                 cluster_by: str | None = None) -> str:

@@ -136,11 +136,8 @@ def incremental_events_load(events: DataFrame, store_path: str,
     lose events.  Returns the store's content."""
     spark = events.sparkSession
     store = VersionedTable(spark, store_path)
-    commits = store._commits()
-    done = -1
-    if commits is not None:
-        last = commits.agg(F.max(F.col("note").cast("bigint")).alias("m")).first()["m"]
-        done = -1 if last is None else int(last)
+    notes = [int(r["note"]) for r in store.commit_records() if r["note"]]
+    done = max(notes, default=-1)
     cols = ["event_id", "metric_id", "profile_id", "datetime"]
     numbered = arrival_batches(events, batch_rows).select(*cols, "_batch")
     n_batches = numbered.agg(F.max("_batch").alias("m")).first()["m"]
