@@ -32,8 +32,9 @@ def typed_scan(spark: SparkSession, name: str, root: str) -> DataFrame:
     return raw.select(*cols, bad.alias("_bad_type"))
 
 
-def check_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Split a table into rows that meet its declared rules and rows set aside.
+def flag_rows(df: DataFrame, name: str) -> DataFrame:
+    """The table with a ``reason`` column: null for rows that meet the declared
+    rules, else why the row is set aside.
 
     A row is set aside when a value does not fit its declared type (the
     ``_bad_type`` flag of ``typed_scan``, when present), a never-null column is
@@ -42,9 +43,8 @@ def check_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     grouped count joined back, so a key with many copies is reduced map-side
     before the shuffle.
     """
-    has_flag = "_bad_type" in df.columns
     cols = [c for c in df.columns if c != "_bad_type"]
-    bad_type = F.col("_bad_type") if has_flag else F.lit(False)
+    bad_type = F.col("_bad_type") if "_bad_type" in df.columns else F.lit(False)
     bad_null = F.lit(False)
     for c in NOT_NULL.get(name, ()):
         bad_null = bad_null | F.col(c).isNull()
@@ -56,14 +56,18 @@ def check_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         flagged = flagged.join(dups, key, "left")
     else:
         flagged = flagged.withColumn("_dup", F.lit(None).cast("boolean"))
-    bad = F.col("_bad_type") | F.col("_bad_null") | F.coalesce(F.col("_dup"), F.lit(False))
-    good = flagged.where(~bad).select(*cols)
-    rejected = flagged.where(bad).select(
-        *cols,
-        F.when(F.col("_bad_type"), F.lit("value does not fit its type"))
-        .when(F.col("_bad_null"), F.lit("null in a required column"))
-        .otherwise(F.lit("repeated key")).alias("reason"))
-    return good, rejected
+    reason = (F.when(F.col("_bad_type"), F.lit("value does not fit its type"))
+              .when(F.col("_bad_null"), F.lit("null in a required column"))
+              .when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("repeated key")))
+    return flagged.select(*cols, reason.alias("reason"))
+
+
+def check_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """``(rows that pass, rows set aside with their reason)``; see ``flag_rows``."""
+    flagged = flag_rows(df, name)
+    cols = [c for c in flagged.columns if c != "reason"]
+    return (flagged.where(F.col("reason").isNull()).select(*cols),
+            flagged.where(F.col("reason").isNotNull()))
 
 
 def relational_table_load(spark: SparkSession, source_root: str, target_root: str,
@@ -76,12 +80,17 @@ def relational_table_load(spark: SparkSession, source_root: str, target_root: st
     """
     report = []
     for name in tables:
-        df = typed_scan(spark, name, source_root)
-        good, rejected = check_table(df, name)
-        loaded = VersionedTable(spark, f"{target_root}/{name}")
-        loaded.replace(good)
-        quarantine = VersionedTable(spark, f"{target_root}/_quarantine/{name}")
-        quarantine.replace(rejected)
+        # Persisted while both outputs are written, so the scan and the
+        # duplicate check run once per table.
+        flagged = flag_rows(typed_scan(spark, name, source_root), name).persist()
+        try:
+            cols = [c for c in flagged.columns if c != "reason"]
+            loaded = VersionedTable(spark, f"{target_root}/{name}")
+            loaded.replace(flagged.where(F.col("reason").isNull()).select(*cols))
+            quarantine = VersionedTable(spark, f"{target_root}/_quarantine/{name}")
+            quarantine.replace(flagged.where(F.col("reason").isNotNull()))
+        finally:
+            flagged.unpersist()
         report.append((name, loaded.current().count(), quarantine.current().count(),
                        len(schema_of(name).fields)))
     return spark.createDataFrame(report, "table_name STRING, rows BIGINT, quarantined BIGINT, "
