@@ -54,12 +54,8 @@ def member_360(users: DataFrame, posts: DataFrame, postmeta: DataFrame, log: Dat
                points: DataFrame, events: DataFrame, members: DataFrame) -> DataFrame:
     """One wide row per account: subscriptions, live state, cancels, successful
     logins, points, unlocked modules and all-time email activity."""
-    owned = subs.subscription_owners(posts, postmeta, users)
-    started = owned.where(F.col("post_status") != subs.PENDING)
-    sub_stats = started.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("subscriptions"),
-        F.max(F.col("post_status").isin(*subs.LIVE_STATUSES)).alias("live"))
-    cancels = subs.cancel_counts(posts, postmeta, users, owned)
+    sub_stats = subs.member_subscription_summary(posts, postmeta, users).select(
+        "user_id", "subscriptions", "live", "cancels")
     login_stats = (log.where(F.col("login_result") == 1)
                    .groupBy(F.col("uid").alias("user_id"))
                    .agg(F.count(F.lit(1)).alias("logins"), F.max("time").alias("last_login")))
@@ -73,7 +69,6 @@ def member_360(users: DataFrame, posts: DataFrame, postmeta: DataFrame, log: Dat
                             normalize_email(F.col("user_email")).alias("email"))
     zero = F.lit(0)
     return (accounts.join(sub_stats, "user_id", "left")
-            .join(cancels, "user_id", "left")
             .join(login_stats, "user_id", "left")
             .join(point_stats, "user_id", "left")
             .join(unlocked, "user_id", "left")

@@ -25,7 +25,6 @@ from memberlens.functions.text import (
 from memberlens.functions.times import calendar_date, month_start
 from memberlens.operators.attributes import attribute_columns, attribute_value, has_attribute
 from memberlens.operators.ranking import first_per_key
-from memberlens.operators.relational import attach_counts
 
 SUBSCRIPTION = "shop_subscription"
 ORDER = "shop_order"
@@ -115,6 +114,32 @@ def member_names(usermeta: DataFrame) -> DataFrame:
     return attribute_columns(usermeta, "user_id", ["first_name", "last_name"])
 
 
+def member_subscription_summary(posts: DataFrame, postmeta: DataFrame,
+                                users: DataFrame) -> DataFrame:
+    """Per account, in one aggregation over its owned subscriptions: whether it
+    pays (a non-pending subscription with a completed parent order), its first
+    non-pending subscription (earliest date, then lowest id), its numbers of
+    cancelled and of non-pending subscriptions, and whether any is live.
+    Owners are resolved once for all of them."""
+    owned = subscription_owners(posts, postmeta, users)
+    completed = (posts.where((F.col("post_type") == ORDER) & (F.col("post_status") == COMPLETED))
+                 .select(F.col("ID").alias("post_parent"), F.lit(True).alias("_completed_parent")))
+    marked = owned.join(completed, "post_parent", "left")
+    started = F.col("post_status") != PENDING
+    paid = started & (F.col("post_parent") > 0) & F.col("_completed_parent").isNotNull()
+    return (marked.groupBy("user_id")
+            .agg(F.max(paid).alias("paying"),
+                 F.min(F.when(started, F.struct("post_date", "subscription_id", "post_status")))
+                 .alias("_first"),
+                 F.count_if(F.col("post_status") == CANCELLED).alias("cancels"),
+                 F.count_if(started).alias("subscriptions"),
+                 F.max(F.col("post_status").isin(*LIVE_STATUSES)).alias("live"))
+            .select("user_id", "paying", F.col("_first.post_date").alias("post_date"),
+                    F.col("_first.subscription_id").alias("subscription_id"),
+                    F.col("_first.post_status").alias("post_status"), "cancels",
+                    "subscriptions", "live"))
+
+
 def subscriber_report(users: DataFrame, usermeta: DataFrame, posts: DataFrame,
                       postmeta: DataFrame) -> DataFrame:
     """One row per paying member: first subscription's date, status and plan,
@@ -122,17 +147,14 @@ def subscriber_report(users: DataFrame, usermeta: DataFrame, posts: DataFrame,
 
     A member who cancelled and rejoined shows the first subscription's status.
     """
-    owned = subscription_owners(posts, postmeta, users)
-    paying = paying_members(posts, postmeta, users, owned).select("user_id")
-    first = first_subscriptions(posts, postmeta, users, owned)
-    cancels = cancel_counts(posts, postmeta, users, owned)
+    summary = member_subscription_summary(posts, postmeta, users).where(F.col("paying"))
+    periods = billing_periods(postmeta).withColumnRenamed("post_id", "subscription_id")
     names = member_names(usermeta)
     accounts = users.select(F.col("ID").alias("user_id"), "user_email")
     plan = F.col("billing_period")
-    base = (first.join(paying, "user_id", "left_semi")
+    return (summary.join(periods, "subscription_id", "left")
             .join(accounts, "user_id")
-            .join(names, "user_id", "left"))
-    return (attach_counts(base, cancels, "user_id", ["cancels"])
+            .join(names, "user_id", "left")
             .select(
                 "user_id",
                 calendar_date(F.col("post_date")).alias("date"),
@@ -141,7 +163,7 @@ def subscriber_report(users: DataFrame, usermeta: DataFrame, posts: DataFrame,
                 map_labels(F.col("post_status"), SUBSCRIPTION_STATUS_LABELS).alias("status"),
                 F.when(is_missing(plan), F.lit(""))
                 .otherwise(map_labels(plan, BILLING_PERIOD_LABELS)).alias("payment_plan"),
-                F.col("cancels").alias("number_of_cancels"),
+                F.col("cancels").cast("bigint").alias("number_of_cancels"),
             ))
 
 
@@ -207,18 +229,13 @@ def live_subscriptions_by_product(posts: DataFrame, items: DataFrame, itemmeta:
 
 def subscription_cohorts(posts: DataFrame, postmeta: DataFrame, users: DataFrame) -> DataFrame:
     """Members by month of first subscription: still live, first cancelled, paying."""
-    owned = subscription_owners(posts, postmeta, users)
-    first = first_subscriptions(posts, postmeta, users, owned)
-    live = owned.where(F.col("post_status").isin(*LIVE_STATUSES)).select("user_id").distinct() \
-        .withColumn("_live", F.lit(True))
-    paying = paying_members(posts, postmeta, users, owned).select("user_id") \
-        .withColumn("_paying", F.lit(True))
-    return (first.join(live, "user_id", "left").join(paying, "user_id", "left")
-            .groupBy(month_start(F.col("post_date")).alias("cohort_month"))
+    summary = member_subscription_summary(posts, postmeta, users) \
+        .where(F.col("subscription_id").isNotNull())
+    return (summary.groupBy(month_start(F.col("post_date")).alias("cohort_month"))
             .agg(F.count(F.lit(1)).alias("members"),
-                 F.count_if(F.coalesce(F.col("_live"), F.lit(False))).alias("live_now"),
+                 F.count_if(F.coalesce(F.col("live"), F.lit(False))).alias("live_now"),
                  F.count_if(F.col("post_status") == CANCELLED).alias("first_cancelled"),
-                 F.count_if(F.coalesce(F.col("_paying"), F.lit(False))).alias("paying")))
+                 F.count_if(F.coalesce(F.col("paying"), F.lit(False))).alias("paying")))
 
 
 def monthly_subscription_movements(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
