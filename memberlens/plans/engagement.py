@@ -423,12 +423,26 @@ class Engagement:
             F.when(first, F.coalesce(F.col("clicked"), F.lit(0))).otherwise(0)
             .cast("bigint").alias("clicked"))
 
-    def totals(self, recipient_counts: DataFrame | None = None) -> DataFrame:
-        """Opens and clicks summed per lower-cased recipient email."""
-        rc = self.recipient_counts if recipient_counts is None else recipient_counts
-        return (rc.groupBy(normalize_email(F.col("email")).alias("email"))
-                .agg(F.sum("opened").cast("bigint").alias("opened"),
-                     F.sum("clicked").cast("bigint").alias("clicked")))
+    @cached_property
+    def credited(self) -> DataFrame:
+        """Per active (campaign, profile) recipient: the email its counts go to
+        (the greatest of its emails in that campaign) and the counts.  Only the
+        small set of active profiles meets the recipients here, so the full
+        recipient list is never joined or sorted for crediting."""
+        active = self.recipients.join(self.profile_counts, ["campaign_id", "profile_id"])
+        return active.groupBy("campaign_id", "profile_id").agg(
+            F.max("email").alias("email"), F.max("opened").alias("opened"),
+            F.max("clicked").alias("clicked"))
+
+    def totals(self) -> DataFrame:
+        """Opens and clicks summed per lower-cased recipient email; recipients
+        without activity get zeros."""
+        emails = self.recipients.select(normalize_email(F.col("email")).alias("email")).distinct()
+        sums = (self.credited.groupBy(normalize_email(F.col("email")).alias("email"))
+                .agg(F.sum("opened").alias("opened"), F.sum("clicked").alias("clicked")))
+        return emails.join(sums, "email", "left").select(
+            "email", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                       for c in ("opened", "clicked")])
 
 
 def campaign_engagement(campaigns: DataFrame, members: DataFrame, events: DataFrame,
@@ -462,12 +476,16 @@ def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: Data
         F.explode(F.filter(F.array(*[F.lit(int(h)) for h in horizons]),
                            lambda h: h >= F.col("rank"))).alias("horizon"))
     n, _, _ = eng.span
-    per = eng.recipient_counts.join(broadcast_bounded(horizon_of, n * len(horizons)),
-                                    "campaign_id")
-    return (per.groupBy("horizon", normalize_email(F.col("email")).alias("email"))
-            .agg(F.sum("opened").cast("bigint").alias("opened"),
-                 F.sum("clicked").cast("bigint").alias("clicked"))
-            .select(F.col("horizon").cast("int").alias("horizon"), "email", "opened", "clicked"))
+    horizon_of = broadcast_bounded(horizon_of, n * len(horizons))
+    lower = normalize_email(F.col("email")).alias("email")
+    emails = (eng.recipients.join(horizon_of, "campaign_id")
+              .select("horizon", lower).distinct())
+    sums = (eng.credited.join(horizon_of, "campaign_id")
+            .groupBy("horizon", lower)
+            .agg(F.sum("opened").alias("opened"), F.sum("clicked").alias("clicked")))
+    return emails.join(sums, ["horizon", "email"], "left").select(
+        F.col("horizon").cast("int").alias("horizon"), "email",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("opened", "clicked")])
 
 
 def event_attribution(campaigns: DataFrame, events: DataFrame,
@@ -497,13 +515,13 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, events: DataF
     """Per sent email campaign: distinct recipient emails, openers and clickers
     among them, and open and click rates."""
     eng = Engagement(campaigns, members, events, params)
-    per_email = (eng.recipient_counts
-                 .groupBy("campaign_id", normalize_email(F.col("email")).alias("email"))
-                 .agg(F.sum("opened").alias("opened"), F.sum("clicked").alias("clicked")))
-    per_campaign = per_email.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("recipients"),
-        F.count_if(F.col("opened") > 0).alias("openers"),
-        F.count_if(F.col("clicked") > 0).alias("clickers"))
+    lower = normalize_email(F.col("email"))
+    reach = eng.recipients.groupBy("campaign_id").agg(
+        F.count_distinct(lower).alias("recipients"))
+    active = eng.credited.groupBy("campaign_id").agg(
+        F.count_distinct(F.when(F.col("opened") > 0, lower)).alias("openers"),
+        F.count_distinct(F.when(F.col("clicked") > 0, lower)).alias("clickers"))
+    per_campaign = reach.join(active, "campaign_id", "left")
     def rate(c: str) -> Column:
         return F.when(F.col("recipients") > 0, F.col(c) / F.col("recipients")).cast("double")
 
@@ -578,12 +596,11 @@ def approx_campaign_reach(campaigns: DataFrame, members: DataFrame, events: Data
     """Estimated distinct recipient emails and openers per sent campaign, from
     HyperLogLog++ sketches merged across partitions."""
     eng = Engagement(campaigns, members, events, params)
-    rc = eng.recipient_counts.withColumn("_email", normalize_email(F.col("email")))
-    openers = rc.where(F.col("opened") > 0).select("campaign_id", "_email")
-    reach = rc.groupBy("campaign_id").agg(
-        F.approx_count_distinct("_email", rsd).cast("double").alias("recipients_est"))
-    opened = openers.groupBy("campaign_id").agg(
-        F.approx_count_distinct("_email", rsd).cast("double").alias("openers_est"))
+    lower = normalize_email(F.col("email"))
+    reach = eng.recipients.groupBy("campaign_id").agg(
+        F.approx_count_distinct(lower, rsd).cast("double").alias("recipients_est"))
+    opened = eng.credited.where(F.col("opened") > 0).groupBy("campaign_id").agg(
+        F.approx_count_distinct(lower, rsd).cast("double").alias("openers_est"))
     return (eng.chosen.select("campaign_id")
             .join(reach, "campaign_id", "left").join(opened, "campaign_id", "left")
             .select("campaign_id",
