@@ -92,3 +92,21 @@ def test_propensity_and_anomaly_scores_are_complete(spark, tables_small):
     log = spark.read.parquet(f"{tables_small}/wp_simple_login_log.parquet")
     assert scores.count() == log.count()
     assert scores.where("score IS NULL").count() == 0
+
+
+def test_heavy_logins_on_the_log(spark, tables_small):
+    from tests.compare import duck_connection
+
+    got = {r["user_login"]: r["failures_est"]
+           for r in jobs.approx_heavy_logins(spark, tables_small).collect()}
+    con = duck_connection(tables_small)
+    exact = dict(con.execute("SELECT user_login, count(*) FROM wp_simple_login_log "
+                             "WHERE login_result IS DISTINCT FROM 1 GROUP BY 1").fetchall())
+    total = sum(exact.values())
+    for login, n in exact.items():
+        if n >= 0.01 * total:
+            assert login in got
+        if n < 0.009 * total:
+            assert login not in got
+    for login, est in got.items():
+        assert 0 <= est and abs(est - exact[login]) <= 0.001 * total
