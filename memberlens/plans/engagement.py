@@ -146,9 +146,12 @@ def audience_kinds(members: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
-def campaign_recipients(campaigns: DataFrame, members: DataFrame) -> DataFrame:
+def campaign_recipients(campaigns: DataFrame, members: DataFrame,
+                        audience_bound: int | None = None) -> DataFrame:
     """Distinct (campaign, profile, email) of each campaign's resolved audiences,
-    with non-blank email and profile.  Email keeps its case here."""
+    with non-blank email and profile.  Email keeps its case here.
+    ``audience_bound`` is the number of (campaign, audience) entries when the
+    caller already counted it."""
     included = campaigns.select(F.col("id").alias("campaign_id"),
                                 F.explode("audiences").alias("audience_id")).distinct()
     resolved = included.join(audience_kinds(members), "audience_id")
@@ -156,7 +159,7 @@ def campaign_recipients(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     # there, they bound the resolved table.  Broadcast, the member table is
     # streamed past it and never shuffled by audience (one audience may hold a
     # large share of all members).  The distinct combines copies map-side.
-    bound = included.count()
+    bound = included.count() if audience_bound is None else audience_bound
     valid = drop_blank_keys(members, ["profile_id", "email"])
     return (valid.join(broadcast_bounded(resolved, bound), ["audience_id", "kind"])
             .select("campaign_id", "profile_id", "email").distinct())
@@ -294,12 +297,17 @@ class Engagement:
             "message_ids", "audiences", "rank", "anchor", "anchor_kind",
             "window_start", "window_end")
 
+    @cached_property
+    def _facts(self):
+        return self.chosen.agg(F.count(F.lit(1)).alias("n"),
+                               F.min("window_start").alias("lo"),
+                               F.max("window_end").alias("hi"),
+                               F.sum(F.size("audiences")).alias("audiences")).first()
+
     @cached_property
     def span(self):
         """(count, earliest window start, latest window end) of the chosen campaigns."""
-        row = self.chosen.agg(F.count(F.lit(1)).alias("n"),
-                              F.min("window_start").alias("lo"),
-                              F.max("window_end").alias("hi")).first()
+        row = self._facts
         return row["n"], row["lo"], row["hi"]
 
     @cached_property
@@ -407,7 +415,7 @@ class Engagement:
     @cached_property
     def recipients(self) -> DataFrame:
         chosen = self.chosen.select(F.col("campaign_id").alias("id"), "audiences")
-        return campaign_recipients(chosen, self.members)
+        return campaign_recipients(chosen, self.members, audience_bound=self._facts["audiences"] or 0)
 
     @cached_property
     def recipient_counts(self) -> DataFrame:
@@ -436,13 +444,23 @@ class Engagement:
 
     def totals(self) -> DataFrame:
         """Opens and clicks summed per lower-cased recipient email; recipients
-        without activity get zeros."""
-        emails = self.recipients.select(normalize_email(F.col("email")).alias("email")).distinct()
-        sums = (self.credited.groupBy(normalize_email(F.col("email")).alias("email"))
-                .agg(F.sum("opened").alias("opened"), F.sum("clicked").alias("clicked")))
-        return emails.join(sums, "email", "left").select(
-            "email", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                       for c in ("opened", "clicked")])
+        without activity get zeros.  Every recipient row contributes zeros and
+        every credited profile its counts to one grouped sum, so the recipient
+        emails need no separate distinct or join."""
+        return _sum_by_email(self.recipients, self.credited, [])
+
+
+def _sum_by_email(recipients: DataFrame, credited: DataFrame, keys: list[str]) -> DataFrame:
+    """Opens and clicks per ``keys`` and lower-cased email over the recipient
+    emails (zeros) and the credited counts, in one grouped aggregation."""
+    lower = normalize_email(F.col("email")).alias("email")
+    zeros = recipients.select(*keys, lower, F.lit(0).cast("bigint").alias("opened"),
+                              F.lit(0).cast("bigint").alias("clicked"))
+    counts = credited.select(*keys, lower, F.col("opened").cast("bigint"),
+                             F.col("clicked").cast("bigint"))
+    return (zeros.unionByName(counts).groupBy(*keys, "email")
+            .agg(F.sum("opened").cast("bigint").alias("opened"),
+                 F.sum("clicked").cast("bigint").alias("clicked")))
 
 
 def campaign_engagement(campaigns: DataFrame, members: DataFrame, events: DataFrame,
@@ -477,15 +495,9 @@ def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: Data
                            lambda h: h >= F.col("rank"))).alias("horizon"))
     n, _, _ = eng.span
     horizon_of = broadcast_bounded(horizon_of, n * len(horizons))
-    lower = normalize_email(F.col("email")).alias("email")
-    emails = (eng.recipients.join(horizon_of, "campaign_id")
-              .select("horizon", lower).distinct())
-    sums = (eng.credited.join(horizon_of, "campaign_id")
-            .groupBy("horizon", lower)
-            .agg(F.sum("opened").alias("opened"), F.sum("clicked").alias("clicked")))
-    return emails.join(sums, ["horizon", "email"], "left").select(
-        F.col("horizon").cast("int").alias("horizon"), "email",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("opened", "clicked")])
+    out = _sum_by_email(eng.recipients.join(horizon_of, "campaign_id"),
+                        eng.credited.join(horizon_of, "campaign_id"), ["horizon"])
+    return out.select(F.col("horizon").cast("int").alias("horizon"), "email", "opened", "clicked")
 
 
 def event_attribution(campaigns: DataFrame, events: DataFrame,
