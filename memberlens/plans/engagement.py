@@ -147,11 +147,12 @@ def audience_kinds(members: DataFrame) -> DataFrame:
 
 
 def campaign_recipients(campaigns: DataFrame, members: DataFrame,
-                        audience_bound: int | None = None) -> DataFrame:
+                        audience_bound: int | None = None, distinct: bool = True) -> DataFrame:
     """Distinct (campaign, profile, email) of each campaign's resolved audiences,
     with non-blank email and profile.  Email keeps its case here.
     ``audience_bound`` is the number of (campaign, audience) entries when the
-    caller already counted it."""
+    caller already counted it.  ``distinct=False`` keeps repeats (a member of
+    two included audiences), for consumers that are insensitive to them."""
     included = campaigns.select(F.col("id").alias("campaign_id"),
                                 F.explode("audiences").alias("audience_id")).distinct()
     resolved = included.join(audience_kinds(members), "audience_id")
@@ -161,8 +162,9 @@ def campaign_recipients(campaigns: DataFrame, members: DataFrame,
     # large share of all members).  The distinct combines copies map-side.
     bound = included.count() if audience_bound is None else audience_bound
     valid = drop_blank_keys(members, ["profile_id", "email"])
-    return (valid.join(broadcast_bounded(resolved, bound), ["audience_id", "kind"])
-            .select("campaign_id", "profile_id", "email").distinct())
+    rows = (valid.join(broadcast_bounded(resolved, bound), ["audience_id", "kind"])
+            .select("campaign_id", "profile_id", "email"))
+    return rows.distinct() if distinct else rows
 
 
 def audience_sizes(campaigns: DataFrame, members: DataFrame) -> DataFrame:
@@ -413,9 +415,18 @@ class Engagement:
                 .where((F.col("opened") > 0) | (F.col("clicked") > 0)))
 
     @cached_property
-    def recipients(self) -> DataFrame:
+    def recipient_rows(self) -> DataFrame:
+        """Recipient (campaign, profile, email) rows, repeats kept: grouped sums,
+        maxima and distinct counts downstream do not need them removed, which
+        saves a shuffle of the whole recipient list."""
         chosen = self.chosen.select(F.col("campaign_id").alias("id"), "audiences")
-        return campaign_recipients(chosen, self.members, audience_bound=self._facts["audiences"] or 0)
+        return campaign_recipients(chosen, self.members,
+                                   audience_bound=self._facts["audiences"] or 0, distinct=False)
+
+    @cached_property
+    def recipients(self) -> DataFrame:
+        """Distinct recipient (campaign, profile, email) rows."""
+        return self.recipient_rows.distinct()
 
     @cached_property
     def recipient_counts(self) -> DataFrame:
@@ -437,7 +448,12 @@ class Engagement:
         (the greatest of its emails in that campaign) and the counts.  Only the
         small set of active profiles meets the recipients here, so the full
         recipient list is never joined or sorted for crediting."""
-        active = self.recipients.join(self.profile_counts, ["campaign_id", "profile_id"])
+        counts = self.profile_counts
+        # Counted on the persisted per-profile counts, so the check is cheap; when
+        # small enough the recipients are streamed past a broadcast copy
+        # instead of being shuffled.
+        counts = broadcast_bounded(counts, counts.count())
+        active = self.recipient_rows.join(counts, ["campaign_id", "profile_id"])
         return active.groupBy("campaign_id", "profile_id").agg(
             F.max("email").alias("email"), F.max("opened").alias("opened"),
             F.max("clicked").alias("clicked"))
@@ -447,7 +463,7 @@ class Engagement:
         without activity get zeros.  Every recipient row contributes zeros and
         every credited profile its counts to one grouped sum, so the recipient
         emails need no separate distinct or join."""
-        return _sum_by_email(self.recipients, self.credited, [])
+        return _sum_by_email(self.recipient_rows, self.credited, [])
 
 
 def _sum_by_email(recipients: DataFrame, credited: DataFrame, keys: list[str]) -> DataFrame:
@@ -495,7 +511,7 @@ def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: Data
                            lambda h: h >= F.col("rank"))).alias("horizon"))
     n, _, _ = eng.span
     horizon_of = broadcast_bounded(horizon_of, n * len(horizons))
-    out = _sum_by_email(eng.recipients.join(horizon_of, "campaign_id"),
+    out = _sum_by_email(eng.recipient_rows.join(horizon_of, "campaign_id"),
                         eng.credited.join(horizon_of, "campaign_id"), ["horizon"])
     return out.select(F.col("horizon").cast("int").alias("horizon"), "email", "opened", "clicked")
 
@@ -528,7 +544,7 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, events: DataF
     among them, and open and click rates."""
     eng = Engagement(campaigns, members, events, params)
     lower = normalize_email(F.col("email"))
-    reach = eng.recipients.groupBy("campaign_id").agg(
+    reach = eng.recipient_rows.groupBy("campaign_id").agg(
         F.count_distinct(lower).alias("recipients"))
     active = eng.credited.groupBy("campaign_id").agg(
         F.count_distinct(F.when(F.col("opened") > 0, lower)).alias("openers"),
@@ -609,7 +625,7 @@ def approx_campaign_reach(campaigns: DataFrame, members: DataFrame, events: Data
     HyperLogLog++ sketches merged across partitions."""
     eng = Engagement(campaigns, members, events, params)
     lower = normalize_email(F.col("email"))
-    reach = eng.recipients.groupBy("campaign_id").agg(
+    reach = eng.recipient_rows.groupBy("campaign_id").agg(
         F.approx_count_distinct(lower, rsd).cast("double").alias("recipients_est"))
     opened = eng.credited.where(F.col("opened") > 0).groupBy("campaign_id").agg(
         F.approx_count_distinct(lower, rsd).cast("double").alias("openers_est"))
