@@ -73,13 +73,10 @@ def attach_counts(df: DataFrame, counts: DataFrame, key: str | Sequence[str],
                            for c in count_cols])
 
 
-def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def sort_report(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Ascending sort, nulls first (Spark's default for ascending order)."""
-    return df.orderBy(*keys)
+    """Ascending sort, nulls first (Spark's default for ascending order); no
+    keys leaves the order as it is."""
+    return df.orderBy(*keys) if keys else df
 
 
 def sort_case_insensitive(df: DataFrame, col: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.operators.relational import sort_case_insensitive
 from memberlens.plans import engagement as eng
 from memberlens.plans import logins, loyalty, subscriptions
 from memberlens.sinks.publish import EmptyPublishError, publish_table, write_csv
@@ -94,9 +95,12 @@ def export_csv(spark: SparkSession, tables_root: str, out_root: str,
     release = reports.pop("_release", None)
     for route, (build, headers) in reports.items():
         report = build()
-        order = ROUTE_ORDER.get(route, ("email",))
-        write_csv(report, f"{out_root.rstrip('/')}/{route.replace(' ', '_')}", headers,
-                  [c for c in order if c in report.columns])
+        if route in HORIZON_ROUTES:
+            report = sort_case_insensitive(report, "email")
+            order = ()
+        else:
+            order = [c for c in ROUTE_ORDER[route] if c in report.columns]
+        write_csv(report, f"{out_root.rstrip('/')}/{route.replace(' ', '_')}", headers, order)
     if release:
         release()
 

@@ -9,6 +9,7 @@ from memberlens.functions.text import digits_to_long, full_name, normalize_email
 from memberlens.operators.attributes import attribute_columns
 from memberlens.operators.graph import connected_components
 from memberlens.operators.ranking import first_per_key
+from memberlens.operators.relational import attach_counts
 from memberlens.plans import engagement as eng
 from memberlens.plans import loyalty
 from memberlens.plans import subscriptions as subs
@@ -67,23 +68,15 @@ def member_360(users: DataFrame, posts: DataFrame, postmeta: DataFrame, log: Dat
     activity = email_activity(events, members)
     accounts = users.select(F.col("ID").alias("user_id"),
                             normalize_email(F.col("user_email")).alias("email"))
-    zero = F.lit(0)
-    return (accounts.join(sub_stats, "user_id", "left")
-            .join(login_stats, "user_id", "left")
-            .join(point_stats, "user_id", "left")
-            .join(unlocked, "user_id", "left")
-            .join(activity, "email", "left")
-            .select("user_id", "email",
-                    F.coalesce("subscriptions", zero).cast("bigint").alias("subscriptions"),
-                    F.coalesce("live", F.lit(False)).alias("live"),
-                    F.coalesce("cancels", zero).cast("bigint").alias("cancels"),
-                    F.coalesce("logins", zero).cast("bigint").alias("logins"),
-                    "last_login",
-                    F.coalesce("points_added", zero).cast("bigint").alias("points_added"),
-                    F.coalesce("points_deducted", zero).cast("bigint").alias("points_deducted"),
-                    F.coalesce("unlocked", zero).cast("bigint").alias("unlocked"),
-                    F.coalesce("opened", zero).cast("bigint").alias("opened"),
-                    F.coalesce("clicked", zero).cast("bigint").alias("clicked")))
+    wide = attach_counts(accounts, sub_stats, "user_id", ["subscriptions", "cancels"])
+    wide = attach_counts(wide, login_stats, "user_id", ["logins"])
+    wide = attach_counts(wide, point_stats, "user_id", ["points_added", "points_deducted"])
+    wide = attach_counts(wide, unlocked, "user_id", ["unlocked"])
+    wide = attach_counts(wide, activity, "email", ["opened", "clicked"])
+    return wide.select("user_id", "email", "subscriptions",
+                       F.coalesce("live", F.lit(False)).alias("live"), "cancels", "logins",
+                       "last_login", "points_added", "points_deducted", "unlocked", "opened",
+                       "clicked")
 
 
 def duplicate_email_accounts(users: DataFrame, members: DataFrame) -> DataFrame:

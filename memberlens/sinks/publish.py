@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.operators.relational import project_report, sort_report
 from memberlens.sinks.versioned import VersionedTable
 
 
@@ -50,8 +51,7 @@ def write_csv(df: DataFrame, path: str, headers: Mapping[str, str],
     file set.  Quotes are doubled, values are quoted only when needed (empty
     text is written as ``""`` so a one-column empty row is not a blank line)
     and no whitespace is trimmed."""
-    ordered = df.orderBy(*order_by)
-    text = as_text(ordered.select(*headers.keys()), headers)
+    text = as_text(project_report(sort_report(df, order_by), headers))
     (text.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("emptyValue", '""')
