@@ -238,6 +238,12 @@ def engagement_events(events: DataFrame, metric_ids: dict[str, str],
         cond = cond & (F.col("datetime") >= F.lit(start))
     if end is not None:
         cond = cond & (F.col("datetime") < F.lit(end))
+    if "day" in events.columns and start is not None and end is not None:
+        # Stored partitioned by UTC day (as the importer writes it): the same
+        # span on the partition column prunes whole folders.
+        first = start.astimezone(dt.timezone.utc).date() if start.tzinfo else start.date()
+        last = end.astimezone(dt.timezone.utc).date() if end.tzinfo else end.date()
+        cond = cond & F.col("day").between(F.lit(first), F.lit(last))
     label = F.lit(None).cast("string")
     for lab, mid in metric_ids.items():
         label = F.when(F.col("metric_id") == mid, F.lit(lab)).otherwise(label)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.plans import engagement as eng
 from memberlens.plans import logins, loyalty, subscriptions
@@ -266,3 +267,15 @@ def test_profile_with_two_emails_credits_greatest(spark, email):
                              eng.EngagementParams(n=1, search="News"))
     rc = rows_of(eng_run.recipient_counts.where("profile_id = 'p2'"), "email", "opened", "clicked")
     assert rc == [("bo@example.com", 0, 0), ("zz@example.com", 1, 1)]
+
+
+def test_day_partitioned_events_give_the_same_totals(spark, email, tmp_path):
+    from memberlens.functions.times import utc_date
+
+    campaigns, members, events = email
+    path = str(tmp_path / "events")
+    events.withColumn("day", utc_date(F.col("datetime"))).write.partitionBy("day").parquet(path)
+    stored = spark.read.parquet(path)
+    out = eng.campaign_engagement(campaigns, members, stored,
+                                  eng.EngagementParams(n=2, search="News"))
+    assert rows_of(out, "email", "opened", "clicked") == totals(email, n=2)
