@@ -11,7 +11,7 @@ from memberlens.functions.times import utc_date
 from memberlens.plans import engagement as eng
 from memberlens.sinks.publish import publish_table
 from memberlens.sinks.versioned import VersionedTable
-from memberlens.streaming.common import add_counts, apply_once, drain, last_applied
+from memberlens.streaming.common import ChangeLog, drain, last_applied
 
 EVENT_LATENESS = "5 days"
 
@@ -36,12 +36,12 @@ def stream_engagement_counts(stream: DataFrame, metric_ids: dict[str, str], tabl
                              checkpoint: str, lateness: str = EVENT_LATENESS) -> DataFrame:
     """Running opens and clicks per (UTC day, message id, label).
 
-    The maintained table holds event counts per (day, message, label, profile),
-    which add up across micro-batches; the result groups it, so distinct
-    profiles stay exact.  Each micro-batch is applied once by its batch id.
+    The maintained table holds event counts per (day, message, label, profile)
+    as a change log of per-batch increments that add up; the result groups it,
+    so distinct profiles stay exact.  Each micro-batch is applied once by its
+    batch id, and its cost is the size of the batch, not of the table.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
     label = F.lit(None).cast("string")
     for lab, mid in metric_ids.items():
         label = F.when(F.col("metric_id") == mid, F.lit(lab)).otherwise(label)
@@ -61,10 +61,11 @@ def stream_engagement_counts(stream: DataFrame, metric_ids: dict[str, str], tabl
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
         inc = batch.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("events"))
-        apply_once(table, batch_id, lambda cur: add_counts(cur, inc, keys, ["events"]))
+        table.append(inc, batch_id)
 
+    table = ChangeLog(spark, table_path, keys, ["events"], mode="sum")
     drain(rows.writeStream.foreachBatch(apply), checkpoint)
-    current = table.current()
+    current = table.read()
     if current is None:
         return spark.createDataFrame([], "day DATE, message_id STRING, label STRING, "
                                          "events BIGINT, profiles BIGINT")
