@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +150,14 @@ def incremental_events_load(events: DataFrame, store_path: str,
     done = max(notes, default=-1)
     cols = ["event_id", "metric_id", "profile_id", "datetime"]
     numbered = arrival_batches(events, batch_rows).select(*cols, "_batch")
-    n_batches = numbered.agg(F.max("_batch").alias("m")).first()["m"]
-    for b in range(done + 1, (n_batches if n_batches is not None else -1) + 1):
-        merge_new_events(store, numbered.where(F.col("_batch") == b).drop("_batch"), b)
+    # The source is numbered once into a copy partitioned by batch (a fresh
+    # folder of this run beside the store), so each batch reads only its own
+    # partition instead of scanning the whole source again.  Row positions are
+    # deterministic, so a rerun numbers the same batches.
+    arrivals = f"{store.path}/_arrivals/{uuid.uuid4().hex}"
+    numbered.where(F.col("_batch") > done).write.partitionBy("_batch").parquet(arrivals)
+    staged = spark.read.schema(numbered.schema).parquet(arrivals)
+    pending = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect())
+    for b in pending:
+        merge_new_events(store, staged.where(F.col("_batch") == b).drop("_batch"), b)
     return read_event_store(spark, store_path).select(*cols)

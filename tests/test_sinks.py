@@ -120,3 +120,19 @@ def test_checked_load_quarantines_bad_rows(spark, scratch):
         .write.parquet(f"{root}/wp_wlpoints_point_rules.parquet")
     out = relational_table_load(spark, root, f"{scratch}/loaded", ["wp_wlpoints_point_rules"])
     assert [tuple(r) for r in out.collect()] == [("wp_wlpoints_point_rules", 1, 4, 4)]
+
+
+def test_incremental_load_resumes_without_duplicates(spark, tables_small, scratch):
+    from memberlens.sources.loading import incremental_events_load
+    from memberlens.sources.tables import scan_table
+    from memberlens.sinks.versioned import VersionedTable
+
+    events = scan_table(spark, "email_events", tables_small)
+    store = f"{scratch}/store"
+    first = incremental_events_load(events, store, batch_rows=300)
+    distinct = events.select("event_id").distinct().count()
+    assert first.count() == distinct
+    batches = len(VersionedTable(spark, store).commit_records())
+    again = incremental_events_load(events, store, batch_rows=300)
+    assert again.count() == distinct
+    assert len(VersionedTable(spark, store).commit_records()) == batches > 1
