@@ -17,9 +17,9 @@ SLICE_BYTES = 2 << 20
 WORDS_PER_SHINGLE = 5
 
 _rng = np.random.default_rng(20240229)
-_BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _PLACE_VALUE = _rng.integers(1, 2**63, WORDS_PER_SHINGLE, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
@@ -70,7 +70,7 @@ def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the polynomial base, modulo 2**64."""
     global _powers
     if len(_powers) < n:
-        steps = np.full(max(n, 1 << 16), _BASE, np.uint64)
+        steps = np.full(max(n, 1 << 16), BASE, np.uint64)
         steps[0] = 1
         _powers = np.cumprod(steps, dtype=np.uint64)
     return _powers[:n]
@@ -96,7 +96,7 @@ def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndar
     place = np.arange(len(data)) - np.repeat(first, np.diff(np.append(first, len(data)))) \
         if first[0] == 0 else np.arange(len(data)) - np.repeat(
             np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))
-    value = _BYTE_VALUE[data] * powers(int(place.max()) + 1)[place]
+    value = BYTE_VALUE[data] * powers(int(place.max()) + 1)[place]
     value[_IS_SPACE[data]] = 0
     return mixed(np.add.reduceat(value, first) + (end - first).astype(np.uint64))
 
