@@ -107,7 +107,8 @@ def shard_quotas(quotas: DataFrame, levels: int = LEVELS, seed: int = 0) -> Data
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST,
                 block_words: int = BLOCK_WORDS, levels: int = LEVELS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Two tables: one row per document with its ``size``, ``source_size`` and ``target``,
-    and the mix itself, one row per drawn stretch: ``row_id, shard, position, first_word, words``.
+    and the mix itself, one row per drawn stretch:
+    ``row_id, pass, shard, position, first_word, words``.
 
     ``position`` orders a shard.  Sizes count words; a null text has none and is never
     drawn, and a null source is a source.  Rows that repeat a ``doc_id`` are told apart
@@ -146,8 +147,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     shards = shard_quotas(sources.select("source_no", "blocks"), levels, seed)
     per_source = shards.groupBy("source_no").agg(F.sort_array(F.collect_list(F.struct("end_block", "shard"))).alias("shards"))
     mix = pieces.join(per_source, "source_no").select(
-        "row_id", F.expr("filter(shards, s -> s.end_block > block)[0].shard").alias("shard"),
-        F.xxhash64("row_id", "block", F.lit(seed)).alias("position"),
+        "row_id", "pass", F.expr("filter(shards, s -> s.end_block > block)[0].shard").alias("shard"),
+        F.xxhash64("row_id", "pass", "block", F.lit(seed)).alias("position"),
         (F.col("first") - F.col("from")).alias("first_word"), (F.col("last") - F.col("first")).alias("words"))
     return described.select("row_id", "doc_id", "source", "size", "source_size", "target"), mix
 
