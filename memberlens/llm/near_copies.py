@@ -1,7 +1,8 @@
 """Near copies: an exact join of documents by the Jaccard similarity of their shingles.
 
 Jaccard distance is a metric, and documents at least 0.75 similar share one of the
-shingles that come first in any fixed order (a quarter of each set, and one more).
+shingles that come first in any fixed order (a quarter of each set, and one more).  The
+order here puts widespread shingles last, so common passages bring few together.
 Every such shingle therefore names a pivot, the least set that holds it, and a document
 joins the region of each pivot it meets this way: documents on the boundary of several
 regions are in all of them, so both ends of a link always meet somewhere.  Inside a
@@ -13,18 +14,21 @@ inside a part are never listed.  Documents with equal sets count as one througho
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.llm.counting import corpus_counts
 from memberlens.llm.tables import documents, stored
 from memberlens.llm.words import LOWER_ASCII, mixed, shingles, slices, text_bytes, word_hashes, word_spans
 from memberlens.operators.graph import connected_components
 
 PERCENT = 75
+CELLS = 1 << 22
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,23 +53,44 @@ def _set_keys(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set key and size of each row, and the shingles by which it looks for pivots; rows of
-    one split with equal sets look once."""
-    seen: set[int] = set()
+def _cells(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(42)).astype(np.int64)
+
+
+def _widespread(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """In how many slices of the input different sets share a shingle, by hashed cell."""
+    table = np.zeros(CELLS, np.int64)
     for batch in slices(batches):
         sets, at = shingle_sets(batch.column("text"))
-        keys, sizes = _set_keys(sets, at), np.diff(at)
-        reach = np.where(sizes > 0, sizes - -(-sizes * PERCENT // 100) + 1, 0)
-        for i, key in enumerate(keys.tolist()):
-            if key in seen:
-                reach[i] = 0
-            seen.add(key)
-        leading = sets[np.arange(len(sets)) - np.repeat(at[:-1], sizes) < np.repeat(reach, sizes)].view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(keys), pa.array(sizes.astype(np.int64)),
-             pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(reach)]).astype(np.int32)), pa.array(leading))],
-            ["doc_id", "set_key", "n_shingles", "leading"])
+        new = np.zeros(batch.num_rows, bool)
+        new[np.unique(_set_keys(sets, at), return_index=True)[1]] = True
+        values, times = np.unique(sets[np.repeat(new, np.diff(at))], return_counts=True)
+        np.add.at(table, _cells(values[times > 1]), 1)
+    return {"slices": table}
+
+
+def _described(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Set key and size of each row, and the shingles by which it looks for pivots; rows of
+    one split with equal sets look once."""
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in slices(batches):
+            sets, at = shingle_sets(batch.column("text"))
+            keys, sizes = _set_keys(sets, at), np.diff(at)
+            reach = np.where(sizes > 0, sizes - -(-sizes * PERCENT // 100) + 1, 0)
+            for i, key in enumerate(keys.tolist()):
+                if key in seen:
+                    reach[i] = 0
+                seen.add(key)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            sets = sets[np.lexsort((ranks.value[_cells(sets)], row))]  # stable: equal ranks stay in order of their hashes
+            leading = sets[np.arange(len(sets)) - at[row] < reach[row]].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(keys), pa.array(sizes.astype(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(reach)]).astype(np.int32)), pa.array(leading))],
+                ["doc_id", "set_key", "n_shingles", "leading"])
+
+    return described
 
 
 def _keyed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +180,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = stored(texts.mapInArrow(_described, "doc_id bigint, set_key bigint, n_shingles bigint, leading array<bigint>"), "shingle_sets")
+    slices_with = corpus_counts(texts.select("text"), _widespread, CELLS).get("slices", np.zeros(CELLS, np.int64))
+    ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(slices_with, 255).astype(np.uint8))
+    rows = stored(texts.mapInArrow(_described(ranks), "doc_id bigint, set_key bigint, n_shingles bigint, leading array<bigint>"), "shingle_sets")
     met = rows.select("set_key", F.explode("leading").alias("shingle")) \
         .selectExpr("set_key", "min(set_key) over (partition by shingle) as pivot").where("pivot <> set_key").distinct()
     regions = stored(met.union(met.selectExpr("pivot", "pivot").distinct()), "regions")

@@ -19,6 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def later_passages(runs: list[tuple[tuple[int, int], int, bytes]]) -> Iterator[t
     """Of runs around one anchor (place, distance to the anchor, bytes), the places
     (document, start) of passages that also have an earlier place."""
     order, common = Suffixes([text[lead:] for _, lead, text in runs]).order()
-    for left in range(LENGTH - ANCHOR + 1):  # passages that start so many bytes before the anchor
+    for left in range(max(lead for _, lead, _ in runs) + 1):  # passages that start so many bytes before the anchor
         seen: dict[bytes, tuple[int, int]] = {}
         places = []
         for i, shared in zip(order, common, strict=True):
@@ -167,14 +168,16 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document without the bytes of its repeated passages."""
     for batch in batches:
-        rows = []
-        for text, gone in zip(batch.column("text").to_pylist(), batch.column("gone").to_pylist(), strict=True):
-            text = (text or "").encode()
+        rows, gone = [], batch.column("gone")
+        begins, passages = (pc.struct_field(gone.flatten(), name).to_numpy(zero_copy_only=False) for name in ("start", "passages"))
+        ends, at = begins + passages + LENGTH - 1, 0
+        for text, count in zip(batch.column("text").to_pylist(), gone.value_lengths().to_pylist(), strict=True):
+            text, own = (text or "").encode(), slice(at, at + (count or 0))
+            at = own.stop
             edges = np.zeros(len(text) + 1, np.int32)
-            if gone:
-                start, passages = np.array([(g["start"], g["passages"]) for g in gone]).T
-                np.add.at(edges, np.minimum(start, len(text)), 1)
-                np.add.at(edges, np.minimum(start + passages + LENGTH - 1, len(text)), -1)
+            if count:
+                np.add.at(edges, np.minimum(begins[own], len(text)), 1)
+                np.add.at(edges, np.minimum(ends[own], len(text)), -1)
             out = np.cumsum(edges[:-1]) > 0
             kept = np.frombuffer(text, np.uint8)[~out].tobytes()
             rows.append((len(text), int(out.sum()), int((np.diff(out, prepend=False) & out).sum()), hashlib.sha256(kept).hexdigest(), kept))
