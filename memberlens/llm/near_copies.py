@@ -183,9 +183,13 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     slices_with = corpus_counts(texts.select("text"), _widespread, CELLS).get("slices", np.zeros(CELLS, np.int64))
     ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(slices_with, 255).astype(np.uint8))
     rows = stored(texts.mapInArrow(_described(ranks), "doc_id bigint, set_key bigint, n_shingles bigint, leading array<bigint>"), "shingle_sets")
-    met = rows.select("set_key", F.explode("leading").alias("shingle")) \
-        .selectExpr("set_key", "min(set_key) over (partition by shingle) as pivot").where("pivot <> set_key").distinct()
-    regions = stored(met.union(met.selectExpr("pivot", "pivot").distinct()), "regions")
+    met = rows.select("set_key", "n_shingles", F.explode("leading").alias("shingle")) \
+        .selectExpr("set_key", "n_shingles", "min(set_key) over (partition by shingle) as pivot", "count(*) over (partition by shingle) as sets") \
+        .where("sets > 1").drop("sets").distinct()
+    # sets that nothing in the region matches in size can't link there
+    sized = "over (partition by pivot order by n_shingles, set_key)"
+    regions = stored(met.selectExpr("set_key", "pivot", "n_shingles", f"lag(n_shingles) {sized} as smaller", f"lead(n_shingles) {sized} as larger")
+                     .where(f"100 * smaller >= {PERCENT} * n_shingles or {PERCENT} * larger <= 100 * n_shingles").select("set_key", "pivot"), "regions")
     members = texts.mapInArrow(_keyed_texts, "set_key bigint, text string").join(regions, "set_key")
     links = members.repartition("pivot").sortWithinPartitions("pivot", "set_key").mapInArrow(_region_links, "src bigint, dst bigint")
     parts = connected_components(stored(links.distinct(), "links"))
