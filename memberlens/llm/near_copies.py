@@ -98,7 +98,19 @@ def _keyed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         keys = _set_keys(*shingle_sets(batch.column("text")))
         new = np.array([k not in seen and not seen.add(k) for k in keys.tolist()])
-        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("text").cast(pa.string())], ["set_key", "text"]).filter(pa.array(new))
+        texts = [t.encode() for t in batch.column("text").filter(pa.array(new)).fill_null("").to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array([len(t) for t in texts], pa.int64()),
+                                          pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())], ["set_key", "bytes", "packed"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Region rows with their texts, a few at a time."""
+    for batch in batches:
+        for part in range(0, batch.num_rows, 256):
+            rows = batch.slice(part, 256)
+            texts = [pa.decompress(p, n, "zstd", asbytes=True).decode() for n, p in zip(
+                rows.column("bytes").to_pylist(), rows.column("packed").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([rows.column("pivot"), rows.column("set_key"), pa.array(texts, pa.string())], ["pivot", "set_key", "text"])
 
 
 def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -152,7 +164,7 @@ def _region_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         links.clear()
         return found
 
-    for batch in slices(batches):
+    for batch in slices(_unpacked(batches)):
         values, at = shingle_sets(batch.column("text"))
         for i, (pivot, key) in enumerate(zip(batch.column("pivot").to_pylist(), batch.column("set_key").to_pylist(), strict=True)):
             if pivot != region:
@@ -182,15 +194,16 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     slices_with = corpus_counts(texts.select("text"), _widespread, CELLS).get("slices", np.zeros(CELLS, np.int64))
     ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(slices_with, 255).astype(np.uint8))
-    rows = stored(texts.mapInArrow(_described(ranks), "doc_id bigint, set_key bigint, n_shingles bigint, leading array<bigint>"), "shingle_sets")
-    met = rows.select("set_key", "n_shingles", F.explode("leading").alias("shingle")) \
+    described = texts.mapInArrow(_described(ranks), "doc_id bigint, set_key bigint, n_shingles bigint, leading array<bigint>")
+    rows = stored(described.drop("leading"), "shingle_sets")
+    met = described.select("set_key", "n_shingles", F.explode("leading").alias("shingle")) \
         .selectExpr("set_key", "n_shingles", "min(set_key) over (partition by shingle) as pivot", "count(*) over (partition by shingle) as sets") \
         .where("sets > 1").drop("sets").distinct()
     # sets that nothing in the region matches in size can't link there
     sized = "over (partition by pivot order by n_shingles, set_key)"
     regions = stored(met.selectExpr("set_key", "pivot", "n_shingles", f"lag(n_shingles) {sized} as smaller", f"lead(n_shingles) {sized} as larger")
                      .where(f"100 * smaller >= {PERCENT} * n_shingles or {PERCENT} * larger <= 100 * n_shingles").select("set_key", "pivot"), "regions")
-    members = texts.mapInArrow(_keyed_texts, "set_key bigint, text string").join(regions, "set_key")
+    members = texts.mapInArrow(_keyed_texts, "set_key bigint, bytes bigint, packed binary").join(regions, "set_key")
     links = members.repartition("pivot").sortWithinPartitions("pivot", "set_key").mapInArrow(_region_links, "src bigint, dst bigint")
     parts = connected_components(stored(links.distinct(), "links"))
     least = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
