@@ -62,7 +62,7 @@ def digits_to_long(col: Column) -> Column:
     Signs, spaces and overflow give null rather than an error, so malformed ids
     never join.
     """
-    return F.when(col.rlike("^[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("bigint"))
 
 
 def login_identity(result: Column, account_email: Column, typed: Column) -> Column:

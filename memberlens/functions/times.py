@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})\z"
+
 
 def epoch_day_number(seconds: Column) -> Column:
     """Days since 1970-01-01 (UTC) of an epoch-seconds value."""
@@ -56,8 +58,9 @@ def month_start(ts: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text with ``Z`` or a ``+hh:mm`` offset as an instant; null if it
-    does not parse.  The offset is honoured, so the result is the true instant."""
-    return text.try_cast("timestamp")
+    does not parse.  The offset is honoured, so the result is the true instant.
+    A date, a time or an offset alone is not enough."""
+    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def whole_seconds(ts: Column) -> Column:

@@ -241,8 +241,8 @@ def engagement_events(events: DataFrame, metric_ids: dict[str, str],
     if "day" in events.columns and start is not None and end is not None:
         # Stored partitioned by UTC day (as the importer writes it): the same
         # span on the partition column prunes whole folders.
-        first = start.astimezone(dt.timezone.utc).date() if start.tzinfo else start.date()
-        last = end.astimezone(dt.timezone.utc).date() if end.tzinfo else end.date()
+        # A time without a zone is in the local one, as in the literals above.
+        first, last = (t.astimezone(dt.timezone.utc).date() for t in (start, end))
         cond = cond & F.col("day").between(F.lit(first), F.lit(last))
     label = F.lit(None).cast("string")
     for lab, mid in metric_ids.items():
@@ -507,6 +507,7 @@ def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: Data
     ``engagement`` may pass a pipeline built for the largest horizon, so the
     caller can release its persisted counts afterwards.
     """
+    horizons = sorted(set(horizons))
     if any(h < 0 for h in horizons):
         raise ValueError("horizons must not be negative")
     eng = engagement if engagement is not None else Engagement(

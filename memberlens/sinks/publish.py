@@ -34,7 +34,7 @@ def as_text(df: DataFrame, headers: Mapping[str, str] | None = None) -> DataFram
         if kind == "date":
             text = F.date_format(col, "yyyy-MM-dd")
         elif kind in ("timestamp", "timestamp_ntz"):
-            text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+            text = col.cast("string")  # with its fraction of a second, if it has one
         else:
             text = col.cast("string")
         out = headers.get(name, name) if headers else name
@@ -105,9 +105,9 @@ def text_grid(df: DataFrame, headers: Mapping[str, str], order_by: Sequence[str]
     """A report as sheet rows: ``(row_no, cells)`` with the header as row 1."""
     from memberlens.operators.ranking import number_rows
 
-    text = as_text(df.select(*headers.keys(), *[c for c in order_by if c not in headers]))
-    numbered = number_rows(text, [F.col(c) for c in order_by], "row_no")
-    body = numbered.select((F.col("row_no") + 1).alias("row_no"),
+    typed = df.select(*headers.keys(), *[c for c in order_by if c not in headers])
+    numbered = as_text(number_rows(typed, [F.col(c) for c in order_by], "row_no"))
+    body = numbered.select((F.col("row_no").cast("bigint") + 1).alias("row_no"),
                            F.array(*[F.col(c) for c in headers.keys()]).alias("cells"))
     header = df.sparkSession.createDataFrame([(1, list(headers.values()))],
                                              "row_no BIGINT, cells ARRAY<STRING>")
@@ -124,10 +124,10 @@ def table_shape(grid: DataFrame, cells: str = "cells") -> DataFrame:
 
 def _parse_cell(cell: Column, kind: str, fmt: str | None) -> Column:
     if kind == "date":
-        return F.when(cell.rlike(r"^\d{4}-\d{2}-\d{2}$"),
+        return F.when(cell.rlike(r"^\d{4}-\d{2}-\d{2}\z"),
                       F.try_to_timestamp(cell, F.lit(fmt or "yyyy-MM-dd")).cast("date"))
     if kind in ("bigint", "int", "long"):
-        return F.when(cell.rlike(r"^-?[0-9]+$"), cell.try_cast(kind))
+        return F.when(cell.rlike(r"^-?[0-9]+\z"), cell.try_cast(kind))
     if kind == "double":
         return cell.try_cast("double")
     return cell
@@ -138,7 +138,7 @@ def coerce_cells(df: DataFrame, types: Mapping[str, str],
     """Turn text cells into typed values by a declared schema.
 
     A cell that parses exactly as its type becomes that value; otherwise null,
-    and ``parse_errors`` counts the row's non-empty cells that failed.  Text
+    and ``parse_errors`` counts the row's cells that failed, empty ones included.  Text
     columns stay text unchanged; nothing is ever evaluated as a formula.
     """
     formats = formats or {}
@@ -151,7 +151,7 @@ def coerce_cells(df: DataFrame, types: Mapping[str, str],
             continue
         parsed = _parse_cell(cell, kind, formats.get(name))
         out.append(parsed.alias(name))
-        errors.append(F.when(cell.isNotNull() & (cell != "") & parsed.isNull(), 1).otherwise(0))
+        errors.append(F.when(cell.isNotNull() & parsed.isNull(), 1).otherwise(0))
     total = sum(errors[1:], errors[0]) if errors else F.lit(0)
     return df.select(*out, total.cast("int").alias("parse_errors"))
 
@@ -183,7 +183,8 @@ def write_batches(df: DataFrame, destination: str, position: str,
         group = pending[i:i + batches_per_job]
         version = table.stage(placed.where(F.col("batch").isin(*group)), partition_by=["batch"])
         table.commit(version, note=",".join(str(b) for b in group))
-    return read_batches(spark, destination)
+    written = read_batches(spark, destination)
+    return placed.where(F.lit(False)) if written is None else written
 
 
 def _committed_batches(table: VersionedTable) -> set[int]:

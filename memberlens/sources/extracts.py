@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A private-use character stands in for an escaped backslash while the other
-# escapes are decoded, so "\\t" (backslash, t) is not mistaken for a tab.
-_PLACEHOLDER = "\ue000"
+TWO_BACKSLASHES = r"\\\\"  # as a pattern
 
 
 def decode_field(col: Column) -> Column:
     """Undo the extract's escapes: ``\\\\`` backslash, ``\\t`` tab, ``\\n`` newline;
     the whole field ``NULL`` is null."""
-    text = F.replace(col, F.lit("\\\\"), F.lit(_PLACEHOLDER))
-    text = F.replace(text, F.lit("\\t"), F.lit("\t"))
-    text = F.replace(text, F.lit("\\n"), F.lit("\n"))
-    text = F.replace(text, F.lit(_PLACEHOLDER), F.lit("\\"))
+    # Between escaped backslashes, so that a backslash and a t aren't mistaken for a tab.
+    parts = F.transform(F.split(col, TWO_BACKSLASHES, -1), lambda part: F.replace(
+        F.replace(part, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n")))
+    text = F.array_join(parts, "\\")
     return F.when(col == "NULL", F.lit(None).cast("string")).otherwise(text)
 
 

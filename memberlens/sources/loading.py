@@ -141,23 +141,25 @@ def read_event_store(spark: SparkSession, path: str) -> DataFrame | None:
 def incremental_events_load(events: DataFrame, store_path: str,
                             batch_rows: int = 1_000_000) -> DataFrame:
     """Append events to the store batch by batch in arrival order, keyed by
-    event id.  The batch number is committed with each batch, and a rerun
-    resumes after the last committed batch, so restarts neither duplicate nor
-    lose events.  Returns the store's content."""
+    event id.  A rerun goes on with the events whose ids the store lacks, so
+    neither a restart, a source that has grown, nor another batch size
+    duplicates or loses events.  Returns the store's content."""
     spark = events.sparkSession
     store = VersionedTable(spark, store_path)
-    notes = [int(r["note"]) for r in store.commit_records() if r["note"]]
-    done = max(notes, default=-1)
     cols = ["event_id", "metric_id", "profile_id", "datetime"]
     numbered = arrival_batches(events, batch_rows).select(*cols, "_batch")
+    stored = store.read_all()
+    if stored is not None:
+        known = stored.select(F.col("event_id").alias("_known"))
+        numbered = numbered.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti")
     # The source is numbered once into a copy partitioned by batch (a fresh
     # folder of this run beside the store), so each batch reads only its own
-    # partition instead of scanning the whole source again.  Row positions are
-    # deterministic, so a rerun numbers the same batches.
+    # partition instead of scanning the whole source again.
     arrivals = f"{store.path}/_arrivals/{uuid.uuid4().hex}"
-    numbered.where(F.col("_batch") > done).write.partitionBy("_batch").parquet(arrivals)
+    numbered.write.partitionBy("_batch").parquet(arrivals)
     staged = spark.read.schema(numbered.schema).parquet(arrivals)
     pending = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect())
     for b in pending:
         merge_new_events(store, staged.where(F.col("_batch") == b).drop("_batch"), b)
-    return read_event_store(spark, store_path).select(*cols)
+    content = read_event_store(spark, store_path)
+    return (events.where(F.lit(False)) if content is None else content).select(*cols)

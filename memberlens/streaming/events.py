@@ -29,7 +29,7 @@ def stream_event_dedup(stream: DataFrame, sink: str, checkpoint: str,
     file sink's commit log) and return its content once the stream is drained."""
     out = dedup_events(stream, lateness).select("event_id", "metric_id", "profile_id", "datetime")
     drain(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return stream.sparkSession.read.parquet(sink)
+    return stream.sparkSession.read.schema(out.schema).parquet(sink)
 
 
 def stream_engagement_counts(stream: DataFrame, metric_ids: dict[str, str], table_path: str,

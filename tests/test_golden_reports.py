@@ -121,8 +121,7 @@ def test_points_ledger_tie_at_cut_is_stable(spark, site, ledger):
         (1, D(2023, 1, 7), "bo@example.com", 0, "Added")]
 
 
-GOLD_PRODUCTS = ("170209", "170210", "170219", "170220", "170221", "170223", "170226",
-                 "170230", "729842")
+GOLD_PRODUCTS = ("901", "902", "903")
 GOLD_EXCLUDED = (5, 6, 10, 16, 21, 25, 31, 39, 48, *range(65, 76), 104, 107)
 
 
@@ -137,8 +136,8 @@ def shop(spark):
         for i, o in [(100, 12), (101, 12), (102, 31), (103, 41), (104, 11)]])
     itemmeta = table(spark, "wp_woocommerce_order_itemmeta", [
         {"order_item_id": i, "meta_key": "_product_id", "meta_value": v}
-        for i, v in [(100, "170223"), (101, "170210"), (102, "729842"), (103, "170223"),
-                     (104, "170223")]])
+        for i, v in [(100, "901"), (101, "902"), (102, "903"), (103, "901"),
+                     (104, "901")]])
     return rules, items, itemmeta
 
 

@@ -122,3 +122,15 @@ def test_heavy_logins_bounds(spark):
             assert login not in got
     for login, est in got.items():
         assert 0 <= est and abs(est - exact[login]) <= 0.001 * total
+
+
+def test_ids_and_instants_must_match_whole_texts(spark):
+    from memberlens.functions.text import digits_to_long
+    from memberlens.functions.times import parse_instant
+    from memberlens.sources.extracts import decode_field
+
+    row = spark.createDataFrame([("12\n", "12", "12:30", "2024", "2024-05-01T10:00:00+02:00", "\\\\t\\t")],
+                                "a string, b string, c string, d string, e string, f string").select(
+        digits_to_long(F.col("a")), digits_to_long(F.col("b")), parse_instant(F.col("c")), parse_instant(F.col("d")),
+        parse_instant(F.col("e")).cast("string"), decode_field(F.col("f"))).first()
+    assert tuple(row) == (None, 12, None, None, "2024-05-01 08:00:00", "\\t\t")

@@ -81,7 +81,7 @@ def test_coerce_cells_keeps_text_and_counts_errors(spark):
     out = publish.coerce_cells(cells, {"d": "date", "n": "bigint"}).collect()
     assert tuple(out[0]) == (dt.date(2024, 1, 31), 12, "=SUM(A1)", 0)
     assert tuple(out[1]) == (None, None, "@me", 2)
-    assert tuple(out[2]) == (None, None, "", 0)
+    assert tuple(out[2]) == (None, None, "", 2)
 
 
 def test_table_shape(spark):
@@ -136,3 +136,27 @@ def test_incremental_load_resumes_without_duplicates(spark, tables_small, scratc
     again = incremental_events_load(events, store, batch_rows=300)
     assert again.count() == distinct
     assert len(VersionedTable(spark, store).commit_records()) == batches > 1
+
+
+def test_incremental_load_takes_rows_added_later_and_other_batch_sizes(spark, tables_small, scratch):
+    from memberlens.sources.loading import incremental_events_load
+    from memberlens.sources.tables import scan_table
+
+    events = scan_table(spark, "email_events", tables_small)
+    events.limit(100).coalesce(1).write.parquet(f"{scratch}/early")
+    early = spark.read.schema(events.schema).parquet(f"{scratch}/early")
+    incremental_events_load(early, f"{scratch}/store", batch_rows=1_000)
+    everything = incremental_events_load(events, f"{scratch}/store", batch_rows=700)
+    assert everything.count() == events.select("event_id").distinct().count()
+
+
+def test_published_text_keeps_fractions_of_a_second_and_grid_order(spark):
+    rows = spark.sql("select id, timestamp_ntz'2024-01-02 03:04:05.25' as at from range(1, 13)")
+    grid = {r["row_no"]: r["cells"] for r in publish.text_grid(rows, {"id": "ID", "at": "At"}, ["id"]).collect()}
+    assert [grid[n][0] for n in range(1, 14)] == ["ID", *map(str, range(1, 13))]
+    assert grid[2][1] == "2024-01-02 03:04:05.25"
+
+
+def test_batches_of_an_empty_report(spark, scratch):
+    rows = spark.createDataFrame([], "position BIGINT")
+    assert publish.write_batches(rows, f"{scratch}/none", "position").columns == ["position", "sheet_row", "batch", "start_row"]
