@@ -26,8 +26,8 @@ from memberlens.llm.words import slices
 
 MODEL = "piece_bpe_32k.model"
 KNOWN_WORDS = 20_000
-RECALLED_WORDS = 1_000_000
-COUNTED_WORDS = 400_000
+RECALLED_WORDS = 200_000
+COUNTED_WORDS = 200_000
 # a word takes the space before it along; longer runs are cut, and spare spaces stand alone
 WORD = "\x20?[^\x20]{1,48}|\x20"
 BYTE_COST = 20.0
