@@ -15,14 +15,13 @@ removing them is a maintenance task outside these jobs.
 from __future__ import annotations
 
 import json
-import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-
 class VersionedTable:
     """A folder of committed versions; see the module docstring."""
 
@@ -41,28 +40,31 @@ class VersionedTable:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def commit_records(self) -> list[dict]:
-        """Every commit record, oldest first."""
+    def _commit_names(self) -> list[str]:
         fs, folder = self._fs_path(f"{self.path}/_commits")
         if not fs.exists(folder):
             return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                      if st.getPath().getName().endswith(".json"))
+
+    def newest_records(self) -> Iterator[dict]:
+        """Commit records from the newest back, each opened only when asked for."""
         jvm = self.spark.sparkContext._jvm
-        names = sorted(st.getPath().getName() for st in fs.listStatus(folder)
-                       if st.getPath().getName().endswith(".json"))
-        records = []
-        for name in names:
-            _, path = self._fs_path(f"{self.path}/_commits/{name}")
+        for name in reversed(self._commit_names()):
+            fs, path = self._fs_path(f"{self.path}/_commits/{name}")
             stream = fs.open(path)
             try:
-                records.append(json.loads(jvm.org.apache.commons.io.IOUtils.toString(
-                    stream, "UTF-8")))
+                record = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
             finally:
                 stream.close()
-        return records
+            yield record
+
+    def commit_records(self) -> list[dict]:
+        """Every commit record, oldest first."""
+        return list(self.newest_records())[::-1]
 
     def latest_commit(self) -> dict | None:
-        records = self.commit_records()
-        return records[-1] if records else None
+        return next(self.newest_records(), None)
 
     def current(self) -> DataFrame | None:
         """The committed content, or None when nothing was committed yet."""
@@ -115,18 +117,23 @@ class VersionedTable:
 
     def commit(self, version: str, note: str = "") -> None:
         """Make a staged version the current content: the record is written to a
-        hidden file and renamed into place, so readers never see half a record."""
-        key = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+        hidden file and renamed into place, so readers never see half a record.
+
+        Commits are numbered, so their order doesn't depend on clocks; of two writers
+        that want the same number, one fails.
+        """
+        names = self._commit_names()
+        key = f"{int(names[-1][:15]) + 1 if names else 1:015d}"
         record = json.dumps({"key": key, "version": version, "note": note,
                              "schema": self._staged.get(version)})
-        fs, tmp = self._fs_path(f"{self.path}/_commits/.{key}.tmp")
+        fs, tmp = self._fs_path(f"{self.path}/_commits/.{uuid.uuid4().hex}.tmp")
         _, final = self._fs_path(f"{self.path}/_commits/{key}.json")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(record.encode("utf-8")))
         finally:
             out.close()
-        if not fs.rename(tmp, final):
+        if fs.exists(final) or not fs.rename(tmp, final):
             raise OSError(f"could not commit {version} to {self.path}")
 
     def replace(self, df: DataFrame, note: str = "", partition_by: list[str] | None = None,

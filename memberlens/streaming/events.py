@@ -11,7 +11,7 @@ from memberlens.functions.times import utc_date
 from memberlens.plans import engagement as eng
 from memberlens.sinks.publish import publish_table
 from memberlens.sinks.versioned import VersionedTable
-from memberlens.streaming.common import ChangeLog, drain, last_applied
+from memberlens.streaming.common import ChangeLog, drain, last_applied, run_for_state
 
 EVENT_LATENESS = "5 days"
 
@@ -98,13 +98,16 @@ def stream_campaign_engagement(stream: DataFrame, campaigns: DataFrame, members:
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_applied(store):
+            run_for_state(batch)
+        else:
+            fresh = batch.withColumn("month", F.trunc(utc_date(F.col("datetime")), "month"))
+            store.commit(store.stage(fresh, partition_by=["month"], cluster_by="datetime"),
+                         note=str(batch_id))
+        if batch_id <= last_applied(VersionedTable(spark, publish_path)):
             return
-        fresh = batch.withColumn("month", F.trunc(utc_date(F.col("datetime")), "month"))
-        store.commit(store.stage(fresh, partition_by=["month"], cluster_by="datetime"),
-                     note=str(batch_id))
-        events = _store_events(store)
-        totals = eng.Engagement(campaigns, members, events, params).totals()
-        publish_table(totals, publish_path, allow_empty=True, note=str(batch_id))
+        report = eng.Engagement(campaigns, members, _store_events(store), params)
+        publish_table(report.totals(), publish_path, allow_empty=True, note=str(batch_id))
+        report.release()
 
     drain(dedup_events(stream, lateness).writeStream.foreachBatch(apply), checkpoint)
     events = _store_events(store)
