@@ -20,20 +20,27 @@ PART = "name string, slab int, cells binary, counts binary"
 def _parts(tables: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for name, table in tables.items():
         for slab in range(0, len(table), SLAB):
-            cells = np.flatnonzero(table[slab:slab + SLAB]).astype(np.int32)
+            cells = np.flatnonzero(table[slab:slab + SLAB]).astype(np.uint16)
             if len(cells):
-                counts = table[slab:slab + SLAB][cells]
+                counts = table[slab:slab + SLAB][cells].view(np.uint64)
+                counts = counts.astype(np.min_scalar_type(counts.max()))
                 yield pa.RecordBatch.from_pydict(
                     {"name": [name], "slab": [slab // SLAB], "cells": [cells.tobytes()], "counts": [counts.tobytes()]},
                     pa.schema([("name", pa.string()), ("slab", pa.int32()), ("cells", pa.binary()), ("counts", pa.binary())]))
 
 
+def _unpacked(cells: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of a slab and their counts, which are as wide as the largest needs."""
+    place = np.frombuffer(cells, np.uint16)
+    return place, np.frombuffer(counts, f"u{len(counts) // len(place)}").astype(np.uint64).view(np.int64)
+
+
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tables: dict[tuple[str, int], np.ndarray] = {}
     for batch in batches:
         for name, slab, cells, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             table = tables.setdefault((name, slab), np.zeros(SLAB, np.int64))
-            place, more = np.frombuffer(cells, np.int32), np.frombuffer(counts, np.int64)
+            place, more = _unpacked(cells, counts)
             table[place] = table[place] | more if name.startswith("mask") else table[place] + more
     for (name, slab), table in tables.items():
         for part in _parts({name: table}):
@@ -55,5 +62,6 @@ def corpus_counts(docs: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], d
     tables: dict[str, np.ndarray] = {}
     for row in found.toLocalIterator():
         table = tables.setdefault(row["name"], np.zeros(cells, np.int64))
-        table[row["slab"] * SLAB + np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.int64)
+        place, counts = _unpacked(row["cells"], row["counts"])
+        table[row["slab"] * SLAB + place.astype(np.int64)] = counts
     return tables

@@ -150,7 +150,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")) \
         .agg(F.max("toxic").cast("int").alias("toxic"))
     fits_curve = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    counted = texts.join(known.where(~fits_curve), "doc_id").select("text", "toxic")
+    # Labels grow with the documents, so they are never broadcast; hashing them lets
+    # texts stream past without a sort.
+    counted = texts.join(known.where(~fits_curve).hint("shuffle_hash"), "doc_id").select("text", "toxic")
     model = spark.sparkContext.broadcast(ToxicityModel(corpus_counts(counted, _count, CELLS)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
