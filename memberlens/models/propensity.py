@@ -10,6 +10,8 @@ the prediction for the next send.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -45,11 +47,20 @@ def engagement_propensity(campaigns, members, events, users, posts, postmeta,
     ``open_probability`` for the next newsletter, plus the label used in
     training where the email received the latest one."""
     engine = eng.Engagement(campaigns, members, events,
-                            eng.EngagementParams(n=history + 1, search=params.search,
-                                                 as_of=params.as_of, fallback=params.fallback))
+                            replace(params, n=history + 1))
     ranked = engine.chosen.select("campaign_id", "rank")
-    rc = (engine.recipient_counts.join(F.broadcast(ranked), "campaign_id")
-          .withColumn("email", normalize_email(F.col("email"))))
+
+    def counts(source: eng.Engagement) -> DataFrame:
+        return (source.recipient_counts.join(F.broadcast(ranked), "campaign_id")
+                .withColumn("email", normalize_email(F.col("email"))))
+
+    rc = counts(engine)
+    # Earlier newsletters go on collecting opens after the latest one is sent; those
+    # would tell the model its label.
+    sent = engine.chosen.where("rank = 1").select(F.col("anchor").alias("_sent"))
+    known = events.join(F.broadcast(sent), F.col("datetime") < F.col("_sent")).drop("_sent")
+    before = counts(eng.Engagement(campaigns, members, known,
+                                   replace(engine.params, metric_ids=tuple(engine.metric_ids.items()))))
     accounts = users.select(F.col("ID").alias("user_id"),
                             normalize_email(F.col("user_email")).alias("email"))
     live = loyalty.live_owners(posts, postmeta, users).select("user_id").distinct()
@@ -66,7 +77,7 @@ def engagement_propensity(campaigns, members, events, users, posts, postmeta,
 
     latest = rc.where(F.col("rank") == 1).groupBy("email").agg(
         (F.sum("opened") > 0).cast("double").alias("label"))
-    train = featurize(_history(rc, (2, history + 1)), latest)
+    train = featurize(_history(before, (2, history + 1)), latest)
     everyone = rc.select("email").distinct()
     current = featurize(_history(rc, (1, history)), everyone)
     model = Pipeline(stages=[
