@@ -105,18 +105,19 @@ def shard_quotas(quotas: DataFrame, levels: int = LEVELS, seed: int = 0) -> Data
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST,
-                block_words: int = BLOCK_WORDS, levels: int = LEVELS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+                block_words: int = BLOCK_WORDS, levels: int = LEVELS, seed: int = 0, carried: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Two tables: one row per document with its ``size``, ``source_size`` and ``target``,
     and the mix itself, one row per drawn stretch:
     ``row_id, pass, shard, position, first_word, words``.
 
     ``position`` orders a shard.  Sizes count words; a null text has none and is never
     drawn, and a null source is a source.  Rows that repeat a ``doc_id`` are told apart
-    by ``row_id``.  The same rows, seed and settings give the same mix.
+    by ``row_id``; ``carried`` names columns of ``docs`` that the first table keeps.  The
+    same rows, seed and settings give the same mix.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
                        F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-                       F.monotonically_increasing_id().alias("row_id"))
+                       F.monotonically_increasing_id().alias("row_id"), *carried)
     rows = stored(rows, "mixing_sizes").withColumn("place", F.xxhash64("doc_id", "size", F.lit(seed)))
     rows = rows.withColumn("cell", F.shiftrightunsigned("place", 52))
     # 4,096 cells per source: the line's offsets need no task that holds a whole source
@@ -150,7 +151,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         "row_id", "pass", F.expr("filter(shards, s -> s.end_block > block)[0].shard").alias("shard"),
         F.xxhash64("row_id", "pass", "block", F.lit(seed)).alias("position"),
         (F.col("first") - F.col("from")).alias("first_word"), (F.col("last") - F.col("first")).alias("words"))
-    return described.select("row_id", "doc_id", "source", "size", "source_size", "target"), mix
+    return described.select("row_id", "doc_id", "source", "size", "source_size", "target", *carried), mix
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
