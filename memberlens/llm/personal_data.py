@@ -58,8 +58,10 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(twice)) % 10 == 0
 
 
-def plain_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
-    """Spans (kind, start, end) by kind and start, and matches that failed their check."""
+def plain_spans(text: str) -> tuple[list[Span], list[Span]]:
+    """Spans (kind, start, end) by kind and start, and matches that failed their check: a
+    card's check digit or an address part above 255.  Digits of another length than a
+    kind's plain form aren't judged."""
     found, failed = [(0, *s) for s in _emails(text)], []
     for kind, pattern in enumerate((_IP, _CARD, _PHONE), 1):
         for match in pattern.finditer(text):
@@ -68,8 +70,8 @@ def plain_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
                     else 13 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 9 <= len(digits) <= 15)
             if good:
                 found.append((kind, *match.span()))
-            else:
-                failed.append(match.span())
+            elif kind == 1 or kind == 2 and 13 <= len(digits) <= 19:
+                failed.append((kind, *match.span()))
     return found, failed
 
 
@@ -139,12 +141,14 @@ def _tagged(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return result
 
 
-def _added(text: str, tagged: list[Span], known: list[tuple[int, int]]) -> list[Span]:
-    """Tagged spans that hold something to tell a person by and that no rule has judged."""
+def _added(text: str, tagged: list[Span], found: list[Span], failed: list[Span]) -> list[Span]:
+    """Tagged spans that hold something to tell a person by, lie clear of the plain forms and
+    haven't failed the check of their own kind."""
     spans = []
     for kind, start, end in tagged:
         end = min(end, len(text))
-        if end - start >= SHORTEST and _MARK.search(text, start, end) and all(end <= a or start >= b for a, b in known):
+        if end - start >= SHORTEST and _MARK.search(text, start, end) and all(
+                end <= a or start >= b for a, b in [s[1:] for s in found] + [s[1:] for s in failed if s[0] == kind]):
             spans.append((kind, start, end))
     return spans
 
@@ -172,7 +176,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
             for i, tagged in zip(marked, seen, strict=True):
                 found, failed = plain_spans(texts[i])
                 plain[i] = _written(found)
-                spans[i] = found + _added(texts[i], tagged, failed + [s[1:] for s in found])
+                spans[i] = found + _added(texts[i], tagged, found, failed)
             counts = [pa.array([sum(s[0] == k for s in own) for own in spans], pa.int64()) for k in range(len(KINDS))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *counts, pa.array([hashlib.sha256(p.encode()).hexdigest() for p in plain], pa.string()),

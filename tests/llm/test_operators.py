@@ -174,6 +174,32 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing, None).count() == 0
 
 
+def test_the_tagger_adds_forms_that_no_pattern_has(spark):
+    """All numbers are made up."""
+    rng = random.Random(16)
+
+    def number():
+        return f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+
+    texts = [f"{sentence(rng, 9)} {f'+1 {number()}' if i % 2 else f'10.{i % 90}.{i % 70}.7'} {sentence(rng, 8)}" for i in range(400)]
+    tagger = personal_data.train_tagger(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 600)
+    # neither has a plus sign and a fitting number of digits
+    held_out = [f"{sentence(rng, 9)} {form} {sentence(rng, 8)}" for _ in range(20) for form in ("555-123-4567", f"+1 {number()} 45241322646")]
+    assert not any(personal_data.plain_spans(t)[0] for t in held_out)
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(held_out)), "doc_id bigint, text string"), tagger).collect()
+    assert sum(r["n_phone"] > 0 for r in found if r["doc_id"] % 2 == 0) > 10 and sum(r["n_phone"] > 0 for r in found if r["doc_id"] % 2) > 10
+
+
+def test_only_a_failed_check_of_its_kind_blocks_a_tagged_span():
+    """All numbers are made up."""
+    text = "4111.1111.1111.1111 or 4111111111111112 or 555-123-4567"
+    found, failed = personal_data.plain_spans(text)
+    assert found == [] and failed == [(1, 0, 19), (2, 23, 39)]
+    tagged = [(2, 0, 19), (2, 23, 39), (3, 43, 55)]
+    assert personal_data._added(text, tagged, found, failed) == [tagged[0], tagged[2]]
+    assert personal_data._added(text, [(1, 0, 19)], found, failed) == []
+
+
 def test_languages(spark, docs, nothing):
     rng = random.Random(7)
     rows = [(i, sentence(rng, 40, "abcdefg" if i % 2 else "mnopqrs"), "xx" if i % 2 else "yy") for i in range(120)]
