@@ -3,9 +3,12 @@
 For each of a few hash functions, a document's five-word shingles form a Cartesian
 tree: a node is the least hash of a stretch, and every part of that stretch that holds
 the node has the same min-hash.  Such compact windows stand for all passages of at
-least ``WORDS`` words at once.  Windows of different documents with the same min-hash
-are joined to the earliest one; two documents that meet under enough hash functions
-get the stretches in question compared shingle by shingle.
+least ``WORDS`` words at once.  Windows with the same min-hash may still hold different
+passages around it, so each is joined to the earliest window that agrees with it word for
+word, for runs of several lengths and places around the min-hash.  Passages alike enough
+always share such runs, and a document that only has a phrase of the passage, or an older
+version of it, doesn't hide a later one that has it all.  Documents that meet get the
+stretches in question compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.tables import documents, stored
-from memberlens.llm.words import LOWER_ASCII, WORDS_PER_SHINGLE, mixed, shingles, slices, text_bytes, word_hashes, word_spans
+from memberlens.llm.words import BASE, LOWER_ASCII, WORDS_PER_SHINGLE, mixed, powers, shingles, slices, text_bytes, word_hashes, word_spans
 
 WORDS = 50
-HASHES = 4
-ENOUGH = 2
+HASHES = 6
 PERCENT = 75
 GAP = 12
 SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64))
-WINDOW = "hash bigint, doc_id bigint, first int, middle int, last int"
+# Shingles before and after the min-hash in each run.  Any 46 shingles around it hold one of the longest.
+RUNS = ((7, 0), (0, 7), (22, 0), (0, 22), (33, 0), (22, 11), (11, 22), (0, 33))
+UNDO = np.uint64(pow(int(BASE), -1, 1 << 64))
+WINDOW = "hash bigint, doc_id bigint, first int, last int, runs array<int>"
 PASSAGE = "doc_id bigint, first_word int, words int, other_id bigint, other_first_word int, other_words int, similarity double"
 
 
@@ -62,6 +67,19 @@ def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]
     return nodes
 
 
+def _runs(hashes: np.ndarray, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> pa.Array:
+    """A hash of each of the ``RUNS`` around ``middle``; null where it leaves the window."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(len(hashes)), dtype=np.uint64)])
+    undo = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), UNDO)), dtype=np.uint64)
+    found, outside = np.zeros((len(middle), len(RUNS)), np.int32), np.ones((len(middle), len(RUNS)), bool)
+    for k, (before, after) in enumerate(RUNS):
+        fits = np.flatnonzero((middle - before >= first) & (middle + after <= last))
+        start, end = middle[fits] - before, middle[fits] + after + 1
+        found[fits, k] = (mixed((total[end] - total[start]) * undo[start]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        outside[fits, k] = False
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(middle) + 1, dtype=np.int32) * len(RUNS)), pa.array(found.ravel(), mask=outside.ravel()))
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = WORDS - WORDS_PER_SHINGLE + 1
     for batch in slices(batches):
@@ -79,9 +97,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans += found
                 keys.append(own[[m for _, m, _ in found]])
                 docs += [i] * len(found)
-        spans = np.array(spans, np.int32).reshape(-1, 3)
+        spans = np.array(spans, np.int64).reshape(-1, 3)
+        runs = _runs(hashes, *(spans + at[np.array(docs, np.int64)][:, None]).T)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)),
-                                          batch.column("doc_id").take(pa.array(docs, pa.int64())), *[pa.array(c) for c in spans.T.copy()]],
+                                          batch.column("doc_id").take(pa.array(docs, pa.int64())), *[pa.array(spans[:, k].astype(np.int32)) for k in (0, 2)], runs],
                                          [f.split()[0] for f in WINDOW.split(", ")])
 
 
@@ -158,10 +177,12 @@ def find_shared_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     windows = texts.mapInArrow(_windows, WINDOW)
-    met = windows.selectExpr("*", "min(struct(doc_id, first, last)) over (partition by hash) as base").where("base.doc_id < doc_id")
+    shared = windows.selectExpr("*", "min(doc_id) over (partition by hash) < max(doc_id) over (partition by hash) as shared").where("shared")
+    runs = shared.select("hash", "doc_id", "first", "last", F.posexplode("runs").alias("place", "run")).where("run is not null")
+    met = runs.selectExpr("*", "min(struct(doc_id, first, last)) over (partition by hash, place, run) as base").where("base.doc_id < doc_id")
     pairs = stored(met.groupBy(F.col("doc_id").alias("later"), F.col("base.doc_id").alias("earlier")).agg(
-        F.count_distinct("hash").alias("hashes"), F.min("first").alias("first"), F.max("last").alias("last"),
-        F.min("base.first").alias("base_first"), F.max("base.last").alias("base_last")).where(F.col("hashes") >= ENOUGH), "passage_pairs")
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("base.first").alias("base_first"), F.max("base.last").alias("base_last")), "passage_pairs")
     asked = pairs.select("later", "earlier", F.explode(F.array(
         F.struct(F.col("later").alias("doc_id"), F.lit(True).alias("own"), "first", "last"),
         F.struct(F.col("earlier").alias("doc_id"), F.lit(False).alias("own"), F.col("base_first").alias("first"), F.col("base_last").alias("last")))).alias("x"))
@@ -170,7 +191,11 @@ def find_shared_passages(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("later", "earlier", "x.own", "x.first", "x.last")).alias("asked"))
     stretches = texts.dropDuplicates(["doc_id"]).join(asked, "doc_id").mapInArrow(
         _stretches, "later bigint, earlier bigint, own boolean, first int, words string")
-    return stretches.repartition("later", "earlier").sortWithinPartitions("later", "earlier", "own").mapInArrow(_compared, PASSAGE)
+    found = stretches.repartition("later", "earlier").sortWithinPartitions("later", "earlier", "own").mapInArrow(_compared, PASSAGE)
+    # what an earlier document has too is told of that one only
+    own = found.groupBy("doc_id").agg(F.collect_list(F.struct(*found.columns)).alias("found"))
+    return own.select(F.inline(F.expr("""filter(found, p -> not exists(found, q -> q.other_id < p.other_id
+        and q.first_word <= p.first_word and q.first_word + q.words >= p.first_word + p.words))""")))
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

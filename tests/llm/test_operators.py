@@ -128,6 +128,26 @@ def test_shared_passages(docs, texts, nothing):
     assert passages.find_shared_passages(nothing).count() == 0
 
 
+def test_near_passages_are_found_past_documents_that_are_less_alike(spark):
+    """Of each three documents, the first has a passage with too many changes, the second
+    the passage itself, and the third a copy of it or one with two words changed."""
+    rng, rows = random.Random(15), []
+    for i in range(0, 900, 3):
+        passage = sentence(rng, 50).split()
+        older, near = passage.copy(), passage.copy()
+        older[12] = older[30] = older[31] = "changed"
+        if i % 2:
+            near[24] = near[25] = "edited"
+        rows += [(i + k, f"{sentence(rng, 60)} {' '.join(p)} {sentence(rng, 60)}") for k, p in enumerate((older, passage, near))]
+    sets = [{tuple(w[k:k + 5]) for k in range(60, 106)} for w in (t.split() for _, t in rows)]
+    want = {(b, a) for i in range(0, 900, 3) for a, b in ((i, i + 1), (i, i + 2), (i + 1, i + 2))
+            if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])}
+    assert want == {(i + 2, i + 1) for i in range(0, 900, 3)}
+    found = passages.find_shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    got = {(r["doc_id"], r["other_id"]) for r in found}
+    assert got <= want and len(got) >= 0.99 * len(want)
+
+
 def test_compact_windows_are_the_spans_of_least_values():
     values = np.random.default_rng(5).permutation(200).astype(np.uint64) << np.uint64(40)
     want = set()
