@@ -23,6 +23,7 @@ from memberlens.llm.words import LOWER_ASCII, mixed, slices, text_bytes, word_sp
 CELLS = 1 << 16
 ROUNDS = 8
 PENALTY = 2.0
+TRIED = 3
 UNKNOWN = "und"
 
 
@@ -91,18 +92,25 @@ def _mixture(likely: np.ndarray, words_at: np.ndarray, allowed: np.ndarray, shar
 
 
 def language_shares(likely: np.ndarray, words_at: np.ndarray) -> np.ndarray:
-    """Shares of the languages in the set that the penalised likelihood selects."""
+    """Shares of the languages in the set that the penalised likelihood selects.  Languages
+    join in order of their share; after ``TRIED``, only as long as each improves it."""
     rows, langs = len(words_at) - 1, likely.shape[1]
     everything = np.ones((rows, langs), bool)
     full, _ = _mixture(likely, words_at, everything, np.full((rows, langs), 1 / langs, np.float32), ROUNDS)
     rank = np.argsort(np.argsort(-full, 1, kind="stable"), 1, kind="stable")
-    best, best_fit = full, np.full(rows, -np.inf)
-    penalty = PENALTY * np.log(np.diff(words_at) + 1.0)
-    for size in range(1, min(langs, 3) + 1):
-        shares, fit = _mixture(likely, words_at, rank < size, full, 1 if size == 1 else 3)
-        better = fit - size * penalty > best_fit
-        best = np.where(better[:, None], shares, best)
-        best_fit = np.where(better, fit - size * penalty, best_fit)
+    best, best_fit = full.copy(), np.full(rows, -np.inf)
+    sizes = np.diff(words_at)
+    penalty = PENALTY * np.log(sizes + 1.0)
+    going = np.ones(rows, bool)
+    for size in range(1, langs + 1):
+        at = np.flatnonzero(going)
+        if not len(at):
+            break
+        shares, fit = _mixture(likely[np.repeat(going, sizes)], np.concatenate([[0], np.cumsum(sizes[at])]), rank[at] < size, full[at], 1 if size == 1 else 3)
+        fit = fit - size * penalty[at]
+        better = fit > best_fit[at]
+        best[at[better]], best_fit[at[better]] = shares[better], fit[better]
+        going[at] = better | (size < TRIED)
     return best
 
 

@@ -233,6 +233,17 @@ def test_languages(spark, docs, nothing):
     assert language_mixture.predict_languages(nothing, {}).count() == 0
 
 
+def test_a_document_may_mix_more_than_three_languages(spark):
+    rng = random.Random(17)
+    letters = {"l1": "abcde", "l2": "fghij", "l3": "klmno", "l4": "pqrst", "l5": "uvwxy"}
+    rows = [(i, sentence(rng, 60, letters[lang]), lang) for i, lang in enumerate([*letters] * 10)]
+    mixes = [(100 + n, " ".join(sentence(rng, 40, letters[k]) for k in [*letters][:n]), None) for n in range(1, 6)]
+    learned = spark.createDataFrame(rows + mixes, "doc_id bigint, text string, lang string")
+    for r in language_mixture.predict_languages(learned, language_mixture.learn_languages(learned)).where("doc_id > 100").collect():
+        n = r["doc_id"] - 100
+        assert r["languages"] == [*letters][:n] and r["score"] == pytest.approx(1 / n, abs=0.02)
+
+
 def test_toxicity(spark, nothing):
     """The rude words are made up."""
     rng = random.Random(8)
