@@ -7,15 +7,16 @@ The plan, for a set of chosen campaigns:
 3. Resolve recipients: each included audience id is a segment if one exists,
    else a list; members are joined against the small (campaign, audience) table.
 4. Take the open and click events (each event id once) inside the overall time
-   span, and pair them with campaigns by an interval join on UTC days.
-5. Attribute: an event counts for a campaign if its message id belongs to the
-   campaign or the campaign names overlap.  When no event of a
+   span, and count equal ones: same profile, message, campaign name and segment
+   of time (see ``attribution``).
+5. Attribute the counts: an event counts for a campaign if its message id belongs
+   to the campaign or the campaign names overlap.  When no event of a
    (campaign, metric) matches, all of its window events count (fallback).
 6. Count per (campaign, profile), attach to recipients, and total per email.
 
 Events are the largest table and one profile can hold a tenth of them, so they
-are reduced to (campaign, profile) counts before any join with recipients, and
-only tiny per-campaign tables are broadcast.
+are reduced to counts before any join, and only tables that grow with the
+campaigns, not with the events, are broadcast.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.properties import (
     campaign_name,
-    event_match_parts,
     is_flow,
     message_id,
 )
@@ -43,8 +43,8 @@ from memberlens.functions.times import (
     utc_iso_weekday,
     whole_seconds,
 )
-from memberlens.operators.intervals import DEFAULT_BROADCAST_ROWS, join_in_windows
 from memberlens.operators.relational import broadcast_bounded, drop_blank_keys
+from memberlens.plans.attribution import CampaignWindow, Matcher, Segments
 
 OPENED_METRIC = "Opened Email"
 CLICKED_METRIC = "Clicked Email"
@@ -270,53 +270,48 @@ def hourly_engagement_profile(events: DataFrame) -> DataFrame:
 class Engagement:
     """The attribution pipeline for one set of parameters.
 
-    Small driver-side facts (the number of chosen campaigns, their overall time
-    span and the two labelled metric ids) are computed once from the campaigns
-    dimension and a two-column aggregate; every fact-sized step stays in Spark.
+    What depends on the campaigns alone (windows, and totals per segment of time) is
+    a few rows per campaign and is worked out once on the driver; every
+    fact-sized step stays in Spark.
     """
 
     def __init__(self, campaigns: DataFrame, members: DataFrame | None, events: DataFrame,
-                 params: EngagementParams = EngagementParams(),
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 params: EngagementParams = EngagementParams()):
         self.campaigns = campaigns
         self.members = members
         self.events = events
         self.params = params
-        self.broadcast_rows = broadcast_rows
 
     def release(self) -> None:
-        """Drop the persisted per-(campaign, profile) counts once the reports
-        built from this pipeline have been written."""
-        if "campaign_profile" in self.__dict__:
-            self.__dict__.pop("campaign_profile").unpersist()
-
-    def with_params(self, **changes) -> "Engagement":
-        return Engagement(self.campaigns, self.members, self.events,
-                          replace(self.params, **changes), self.broadcast_rows)
+        """Drop the persisted event counts once the reports built from this
+        pipeline have been written."""
+        if "matcher" in self.__dict__:
+            self.__dict__.pop("matcher").release()
+        if "activity" in self.__dict__:
+            self.__dict__.pop("activity").unpersist()
 
     @cached_property
-    def chosen(self) -> DataFrame:
-        """Chosen campaigns with rank and window (a handful of rows)."""
+    def _rows(self) -> list[tuple]:
         p = self.params
         ranked = ranked_campaigns(self.campaigns, p.n, p.search, p.channel)
         windows = campaign_windows(self.campaigns, p.as_of)
-        return ranked.join(windows, "id").select(
-            F.col("id").alias("campaign_id"), F.col("name").alias("campaign"),
-            "message_ids", "audiences", "rank", "anchor", "anchor_kind",
-            "window_start", "window_end")
+        return [tuple(r) for r in ranked.join(windows, "id").select(
+            "id", "name", "message_ids", "audiences", "rank", "anchor_kind",
+            *[F.unix_seconds(t) for t in ("anchor", "window_start", "window_end")]).collect()]
 
     @cached_property
-    def _facts(self):
-        return self.chosen.agg(F.count(F.lit(1)).alias("n"),
-                               F.min("window_start").alias("lo"),
-                               F.max("window_end").alias("hi"),
-                               F.sum(F.size("audiences")).alias("audiences")).first()
+    def chosen(self) -> DataFrame:
+        """Chosen campaigns with rank and window."""
+        times = ("anchor", "window_start", "window_end")
+        return self.campaigns.sparkSession.createDataFrame(
+            self._rows, "campaign_id string, campaign string, message_ids array<string>, audiences array<string>, "
+            "rank int, anchor_kind string, anchor bigint, window_start bigint, window_end bigint"
+        ).withColumns({t: F.timestamp_seconds(t) for t in times})
 
     @cached_property
-    def span(self):
-        """(count, earliest window start, latest window end) of the chosen campaigns."""
-        row = self._facts
-        return row["n"], row["lo"], row["hi"]
+    def segments(self) -> Segments:
+        return Segments([CampaignWindow(id_, name, messages or [], start, end)
+                         for id_, name, messages, _, _, _, _, start, end in self._rows])
 
     @cached_property
     def metric_ids(self) -> dict[str, str]:
@@ -324,101 +319,67 @@ class Engagement:
             return dict(self.params.metric_ids)
         return labelled_metric_ids(self.events)
 
-    @cached_property
-    def window_events(self) -> DataFrame:
-        n, lo, hi = self.span
-        if n == 0:
-            return engagement_events(self.events, {}, None, None)
-        return engagement_events(self.events, self.metric_ids, lo, hi)
+    def located(self, metric_ids: dict[str, str]) -> DataFrame:
+        """Events of the given metrics inside the overall span, with their segment."""
+        bounds = self.segments.bounds
+        span = [dt.datetime.fromtimestamp(t, dt.timezone.utc) for t in (bounds[0], bounds[-1])] if bounds else []
+        return self.segments.locate(engagement_events(self.events, metric_ids if span else {}, *span), "datetime")
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        """(campaign, event) pairs inside the campaign's window, flagged by how
-        the event matches the campaign."""
-        n, _, _ = self.span
-        windows = self.chosen.select("campaign_id", "campaign", "message_ids",
-                                     "window_start", "window_end")
-        joined = join_in_windows(self.window_events, "datetime", windows, "window_start",
-                                 "window_end", window_rows=n, salt_key="event_id",
-                                 broadcast_rows=self.broadcast_rows)
-        by_msg, by_name = event_match_parts(F.col("message_id"), F.col("campaign_name"),
-                                            F.col("message_ids"), F.col("campaign_id"),
-                                            F.col("campaign"))
-        return joined.select(
-            "campaign_id", "event_id", "label", "profile_id", "datetime",
-            F.when(by_msg, F.lit("message")).when(by_name, F.lit("name")).alias("_match"))
+    def window_events(self) -> DataFrame:
+        return self.located(self.metric_ids)
 
     @cached_property
-    def campaign_profile(self) -> DataFrame:
-        """One pass over the pairs: per (campaign, profile) the window events and
-        the matched events of each label.  A null profile is one group per
-        campaign, so the statistics still count its events.  Everything after
-        this works on per-profile counts, never on events."""
-        matched = F.col("_match").isNotNull()
-        aggs = []
-        for lab in LABELS:
-            is_lab = F.col("label") == lab
-            aggs += [F.count_if(is_lab).alias(f"{lab}_all"),
-                     F.count_if(is_lab & matched).alias(f"{lab}_matched")]
-        # Persisted: both the fallback flags and the counts read it, and Catalyst
-        # pushes the counts' profile filter below the aggregate, so the two
-        # branches would otherwise scan and shuffle the events separately.
-        return (self.pairs.groupBy("campaign_id", "profile_id").agg(*aggs)
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    def activity(self) -> DataFrame:
+        """Equal events counted: everything that attribution looks at is a grouping key.
+        Persisted, because the names in it, the fallback flags and the counts all read it."""
+        return (self.window_events.groupBy("profile_id", "label", "message_id", "campaign_name", "segment")
+                .agg(F.count(F.lit(1)).alias("events")).persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
-    def fallback_flags(self) -> DataFrame:
-        """Per chosen campaign: window and matched totals of both labels and
-        whether each label falls back to counting every window event."""
-        per = self.campaign_profile.groupBy("campaign_id").agg(*[
-            F.sum(f"{lab}_{kind}").alias(f"{lab}_{kind}")
-            for lab in LABELS for kind in ("all", "matched")])
-        on = F.lit(self.params.fallback)
-        return (self.chosen.select("campaign_id").join(per, "campaign_id", "left")
-                .select("campaign_id", *[
-                    F.coalesce(F.col(f"{lab}_{kind}"), F.lit(0)).cast("bigint").alias(f"{lab}_{kind}")
-                    for lab in LABELS for kind in ("all", "matched")])
-                .select("*", *[((F.col(f"{lab}_matched") == 0) & on).alias(f"{lab}_fallback")
-                               for lab in LABELS]))
+    def matcher(self) -> Matcher:
+        return Matcher(self.segments, self.activity)
 
     @cached_property
+    def _stats(self) -> list[tuple[str, str, int, int, bool]]:
+        per_segment = self.activity.groupBy("segment").agg(*_label_sums()).collect()
+        matched = {r["campaign_id"]: r for r in self.matcher.match(self.activity)
+                   .groupBy("campaign_id").agg(*_label_sums()).collect()}
+        rows = []
+        for label in LABELS:
+            for campaign, total in self.segments.totals({r["segment"]: r[label] for r in per_segment}).items():
+                found = matched[campaign][label] if campaign in matched else 0
+                rows.append((campaign, label, total, found, self.params.fallback and found == 0))
+        return rows
+
+    @property
     def stats(self) -> DataFrame:
         """Per (chosen campaign, label): events in the window, events matched,
         and whether the take-all fallback applies.  Two rows per campaign."""
-        flags = self.fallback_flags
-        rows = [flags.select("campaign_id", F.lit(lab).alias("label"),
-                             F.col(f"{lab}_all").alias("in_window"),
-                             F.col(f"{lab}_matched").alias("matched"),
-                             F.col(f"{lab}_fallback").alias("fallback"))
-                for lab in LABELS]
-        return rows[0].unionByName(rows[1])
-
-    def _flags(self) -> DataFrame:
-        flags = self.fallback_flags.select("campaign_id", *[f"{lab}_fallback" for lab in LABELS])
-        n, _, _ = self.span
-        return F.broadcast(flags) if n <= self.broadcast_rows else flags
+        return self.campaigns.sparkSession.createDataFrame(
+            self._stats, "campaign_id string, label string, in_window bigint, matched bigint, fallback boolean")
+
+    @cached_property
+    def _takers(self) -> DataFrame | None:
+        if not self.params.fallback:
+            return None
+        return self.segments.takers(self.campaigns.sparkSession, [
+            (campaign, label) for campaign, label, total, _, fallback in self._stats if fallback and total])
 
     @cached_property
     def attributed(self) -> DataFrame:
-        """Pairs that count: matched by message, by name, or through the fallback."""
-        fallback = F.when(F.col("label") == "opened", F.col("opened_fallback")) \
-            .otherwise(F.col("clicked_fallback"))
-        matched_by = F.coalesce(F.col("_match"), F.when(fallback, F.lit("fallback")))
-        return (self.pairs.join(self._flags(), "campaign_id")
-                .select("campaign_id", "event_id", "label", "profile_id", "datetime",
-                        matched_by.alias("matched_by"))
-                .where(F.col("matched_by").isNotNull()))
+        """(campaign, event) rows that count: matched by message, by name, or
+        through the fallback."""
+        return self.matcher.match(self.window_events, self._takers).select(
+            "campaign_id", "event_id", "label", "profile_id", "datetime", "matched_by")
 
     @cached_property
     def profile_counts(self) -> DataFrame:
         """Opens and clicks per (campaign, profile), every repeat counted: the
         matched events, or all window events where the label falls back."""
-        cp = drop_blank_keys(self.campaign_profile, ["profile_id"])
-        counts = [F.when(F.col(f"{lab}_fallback"), F.col(f"{lab}_all"))
-                  .otherwise(F.col(f"{lab}_matched")).cast("bigint").alias(lab) for lab in LABELS]
-        return (cp.join(self._flags(), "campaign_id")
-                .select("campaign_id", "profile_id", *counts)
-                .where((F.col("opened") > 0) | (F.col("clicked") > 0)))
+        active = drop_blank_keys(self.activity, ["profile_id"])
+        return (self.matcher.match(active, self._takers)
+                .groupBy("campaign_id", "profile_id").agg(*_label_sums()))
 
     @cached_property
     def recipient_rows(self) -> DataFrame:
@@ -427,7 +388,7 @@ class Engagement:
         saves a shuffle of the whole recipient list."""
         chosen = self.chosen.select(F.col("campaign_id").alias("id"), "audiences")
         return campaign_recipients(chosen, self.members,
-                                   audience_bound=self._facts["audiences"] or 0, distinct=False)
+                                   audience_bound=sum(len(row[3] or []) for row in self._rows), distinct=False)
 
     @cached_property
     def recipients(self) -> DataFrame:
@@ -472,6 +433,12 @@ class Engagement:
         return _sum_by_email(self.recipient_rows, self.credited, [])
 
 
+def _label_sums(suffix: str = "") -> list[Column]:
+    """Events of each label among counted rows."""
+    return [F.sum(F.when(F.col("label") == lab, F.col("events")).otherwise(0)).cast("bigint").alias(f"{lab}{suffix}")
+            for lab in LABELS]
+
+
 def _sum_by_email(recipients: DataFrame, credited: DataFrame, keys: list[str]) -> DataFrame:
     """Opens and clicks per ``keys`` and lower-cased email over the recipient
     emails (zeros) and the credited counts, in one grouped aggregation."""
@@ -516,8 +483,7 @@ def engagement_by_horizon(campaigns: DataFrame, members: DataFrame, events: Data
         "campaign_id",
         F.explode(F.filter(F.array(*[F.lit(int(h)) for h in horizons]),
                            lambda h: h >= F.col("rank"))).alias("horizon"))
-    n, _, _ = eng.span
-    horizon_of = broadcast_bounded(horizon_of, n * len(horizons))
+    horizon_of = broadcast_bounded(horizon_of, len(eng.segments.campaigns) * len(horizons))
     out = _sum_by_email(eng.recipient_rows.join(horizon_of, "campaign_id"),
                         eng.credited.join(horizon_of, "campaign_id"), ["horizon"])
     return out.select(F.col("horizon").cast("int").alias("horizon"), "email", "opened", "clicked")
@@ -579,8 +545,7 @@ def first_open_delays(campaigns: DataFrame, events: DataFrame,
     opens = eng.attributed.where((F.col("label") == "opened") & F.col("profile_id").isNotNull()
                                  & (F.col("profile_id") != ""))
     first = opens.groupBy("campaign_id", "profile_id").agg(F.min("datetime").alias("first_open"))
-    n, _, _ = eng.span
-    return first.join(broadcast_bounded(anchors, n), "campaign_id").select(
+    return first.join(broadcast_bounded(anchors, len(eng.segments.campaigns)), "campaign_id").select(
         "campaign_id", "profile_id",
         (F.unix_seconds(F.col("first_open")) - F.unix_seconds(F.col("anchor"))).alias("delay"))
 
@@ -657,20 +622,13 @@ def campaign_deliverability(campaigns: DataFrame, members: DataFrame, events: Da
     rates per recipient.  No take-all fallback: an unsubscribe is only charged
     to a campaign that it names."""
     engine = Engagement(campaigns, members, events, params)
-    n, lo, hi = engine.span
     labels = tuple(DELIVERY_LABELS.values())
-    ids = labelled_metric_ids(events, DELIVERY_LABELS) if n else {}
-    ev = engagement_events(events, ids, lo, hi)
-    windows = engine.chosen.select("campaign_id", "campaign", "message_ids", "window_start",
-                                   "window_end")
-    pairs = join_in_windows(ev, "datetime", windows, "window_start", "window_end",
-                            window_rows=n, salt_key="event_id",
-                            broadcast_rows=engine.broadcast_rows)
-    by_msg, by_name = event_match_parts(F.col("message_id"), F.col("campaign_name"),
-                                        F.col("message_ids"), F.col("campaign_id"),
-                                        F.col("campaign"))
-    counts = (pairs.where(by_msg | by_name).groupBy("campaign_id")
-              .agg(*[F.count_if(F.col("label") == lab).alias(lab) for lab in labels]))
+    ids = labelled_metric_ids(events, DELIVERY_LABELS)
+    named = engine.located(ids).groupBy("label", "message_id", "campaign_name", "segment") \
+        .agg(F.count(F.lit(1)).alias("events"))
+    named = named.persist(StorageLevel.MEMORY_AND_DISK)  # a few rows per campaign and segment, read twice
+    counts = (Matcher(engine.segments, named).match(named).groupBy("campaign_id")
+              .agg(*[F.sum(F.when(F.col("label") == lab, F.col("events")).otherwise(0)).alias(lab) for lab in labels]))
     reach = engine.recipients.groupBy("campaign_id").agg(
         F.count_distinct(normalize_email(F.col("email"))).alias("recipients"))
     out = (engine.chosen.select("campaign_id", F.col("campaign").alias("name"))
