@@ -88,9 +88,9 @@ def monthly_subscription_movements(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- logins
 
-def login_report(spark: SparkSession, root: str) -> DataFrame:
+def login_report(spark: SparkSession, root: str, since: str = logins.DEFAULT_SINCE) -> DataFrame:
     t = _tables(spark, root)
-    return logins.login_report(t.wp_simple_login_log, t.wp_users).drop("time")
+    return logins.login_report(t.wp_simple_login_log, t.wp_users, since).drop("time")
 
 
 def login_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +109,9 @@ def dormant_members(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loyalty
 
-def points_ledger(spark: SparkSession, root: str) -> DataFrame:
+def points_ledger(spark: SparkSession, root: str, limit: int = loyalty.DEFAULT_LIMIT) -> DataFrame:
     t = _tables(spark, root)
-    return loyalty.points_ledger(t.wp_wlpoints_user_points, t.wp_users)
+    return loyalty.points_ledger(t.wp_wlpoints_user_points, t.wp_users, limit)
 
 
 def required_unlocks(spark: SparkSession, root: str) -> DataFrame:
@@ -207,8 +207,9 @@ def recipient_engagement(spark: SparkSession, root: str) -> DataFrame:
     return _engagement(spark, root).recipient_counts
 
 
-def campaign_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return _engagement(spark, root).totals()
+def campaign_engagement(spark: SparkSession, root: str, n: int = 6,
+                        search: str = "Newsletter") -> DataFrame:
+    return _engagement(spark, root, n=n, search=search).totals()
 
 
 def engagement_by_horizon(spark: SparkSession, root: str) -> DataFrame:

@@ -73,6 +73,11 @@ class VersionedTable:
             return None
         return self.read_version(last["version"], last["schema"])
 
+    def new_version(self) -> str:
+        """The name of a version folder that the caller fills itself, with several
+        datasets that are to be switched by one commit."""
+        return f"v-{uuid.uuid4().hex}"
+
     def stage(self, df: DataFrame, partition_by: list[str] | None = None,
               cluster_by: str | None = None) -> str:
         """Write ``df`` to a new, uncommitted version folder and return its name.
@@ -81,7 +86,7 @@ class VersionedTable:
         task writes a contiguous slice (few partition folders per task, and a
         busy partition value is still split over several tasks).
         """
-        version = f"v-{uuid.uuid4().hex}"
+        version = self.new_version()
         if cluster_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartitionByRange(n, cluster_by)

@@ -3,6 +3,9 @@
 Pages are read in parallel with declared schemas; folder names carry what the
 exporter knew from the request (channel, audience kind and id, metric id) and
 come back through partition discovery, typed as text.
+
+A page that is not valid JSON, for instance one that was cut off, fails the import, because
+leaving it out would only lower the numbers in the reports.
 """
 
 from __future__ import annotations
@@ -34,10 +37,14 @@ EVENT_PAGE_SCHEMA = (
     "STRUCT<data: STRUCT<id: STRING>>>>>, links STRUCT<next: STRING>, metric_id STRING")
 
 
+def _pages(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
 def read_campaigns(spark: SparkSession, list_path: str) -> DataFrame:
     """Campaign list pages (one folder per ``channel=``) flattened to id, name,
     status and times; a missing name or status becomes ''."""
-    pages = spark.read.schema(CAMPAIGN_LIST_SCHEMA).json(list_path)
+    pages = _pages(spark, CAMPAIGN_LIST_SCHEMA, list_path)
     return pages.select("channel", F.explode("data").alias("c")).select(
         F.col("c.id").alias("id"),
         F.coalesce(F.col("c.attributes.name"), F.lit("")).alias("name"),
@@ -51,7 +58,7 @@ def read_campaign_details(spark: SparkSession, detail_path: str) -> DataFrame:
     """Campaign detail documents (``data`` is one object): included audience ids
     in order, and message ids without empty or null ones."""
     no_ids = F.array().cast("array<struct<id:string>>")
-    return spark.read.schema(CAMPAIGN_DETAIL_SCHEMA).json(detail_path).select(
+    return _pages(spark, CAMPAIGN_DETAIL_SCHEMA, detail_path).select(
         F.col("data.id").alias("id"),
         F.coalesce(F.col("data.attributes.audiences.included"),
                    F.array().cast("array<string>")).alias("audiences"),
@@ -62,21 +69,29 @@ def read_campaign_details(spark: SparkSession, detail_path: str) -> DataFrame:
 
 
 def read_campaign_pages(spark: SparkSession, list_path: str, detail_path: str) -> DataFrame:
-    """One row per campaign: list pages joined with detail documents on id."""
-    listed = read_campaigns(spark, list_path)
-    details = read_campaign_details(spark, detail_path)
+    """One row per campaign: list pages joined with detail documents on id.
+
+    A campaign can be on two pages if the list changed during the export; where its entries
+    differ, the greatest by its columns in order stays."""
+    listed = _one_per_id(read_campaigns(spark, list_path))
+    details = _one_per_id(read_campaign_details(spark, detail_path))
     return listed.join(details, "id", "left").select(
         "id", "name", "status", "channel", "send_time", "created_at",
         F.coalesce("audiences", F.array().cast("array<string>")).alias("audiences"),
         F.coalesce("message_ids", F.array().cast("array<string>")).alias("message_ids"))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    others = [c for c in rows.columns if c != "id"]
+    return rows.groupBy("id").agg(F.max(F.struct(*others)).alias("_row")).select("id", "_row.*")
+
+
 def read_audience_pages(spark: SparkSession, path: str) -> DataFrame:
     """Audience member rows from pages under ``kind=…/audience_id=…`` folders.
 
     Every entry is a row (repeats stay); an audience whose pages hold no entry
     gives one row with null profile and email, marking that it exists."""
-    pages = spark.read.schema(AUDIENCE_PAGE_SCHEMA).json(path)
+    pages = _pages(spark, AUDIENCE_PAGE_SCHEMA, path)
     entries = pages.select("kind", "audience_id", F.explode("data").alias("m")).select(
         "kind", "audience_id", F.col("m.id").alias("profile_id"),
         F.col("m.attributes.email").alias("email"))
@@ -89,11 +104,12 @@ def read_audience_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_metric_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The metric catalogue: ``(metric_id, metric_name)``."""
-    return (spark.read.schema(METRIC_PAGE_SCHEMA).json(path)
+    """The metric catalogue: ``(metric_id, metric_name)``, one row per id."""
+    return (_pages(spark, METRIC_PAGE_SCHEMA, path)
             .select(F.explode("data").alias("m"))
             .select(F.col("m.id").alias("metric_id"),
-                    F.col("m.attributes.name").alias("metric_name")))
+                    F.col("m.attributes.name").alias("metric_name"))
+            .groupBy("metric_id").agg(F.max("metric_name").alias("metric_name")))
 
 
 def read_event_pages(spark: SparkSession, events_path: str, metrics_path: str):
@@ -104,7 +120,7 @@ def read_event_pages(spark: SparkSession, events_path: str, metrics_path: str):
     and an empty map for null properties; rows whose time does not parse go to
     quarantine instead.
     """
-    pages = spark.read.schema(EVENT_PAGE_SCHEMA).json(events_path)
+    pages = _pages(spark, EVENT_PAGE_SCHEMA, events_path)
     rows = pages.select("metric_id", F.explode("data").alias("e")).select(
         F.col("e.id").alias("event_id"), "metric_id",
         F.col("e.relationships.profile.data.id").alias("profile_id"),
