@@ -17,7 +17,7 @@ from memberlens.models import anomalies, churn, propensity
 from memberlens.operators.ranking import number_rows
 from memberlens.plans import dashboard
 from memberlens.plans import engagement as eng
-from memberlens.plans import logins, loyalty, members, subscriptions
+from memberlens.plans import logins, loyalty, members, revenue, subscriptions
 from memberlens.session import apply_defaults, scratch_path
 from memberlens.sinks import publish
 from memberlens.sources import loading
@@ -156,6 +156,23 @@ def points_daily_flow(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.points_daily_flow(_tables(spark, root).wp_wlpoints_user_points)
 
 
+# ---------------------------------------------------------------- revenue
+
+def campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return revenue.campaign_revenue(t.campaigns, t.audience_members, t.email_events, t.wp_posts, t.wp_postmeta)
+
+
+def renewal_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return revenue.renewal_retention(t.wp_posts, t.wp_postmeta)
+
+
+def member_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return revenue.member_lifetime_value(t.wp_users, t.wp_posts, t.wp_postmeta)
+
+
 # ---------------------------------------------------------------- engagement
 
 def _engagement(spark: SparkSession, root: str, **params) -> eng.Engagement:
@@ -237,6 +254,11 @@ def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     return eng.approx_campaign_reach(t.campaigns, t.audience_members, t.email_events)
 
 
+def suppression_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return eng.suppression_list(t.audience_members, t.email_events)
+
+
 def campaign_deliverability(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return eng.campaign_deliverability(t.campaigns, t.audience_members, t.email_events)

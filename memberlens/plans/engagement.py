@@ -639,3 +639,25 @@ def campaign_deliverability(campaigns: DataFrame, members: DataFrame, events: Da
     return out.select("*", *[F.when(F.col("recipients") > 0, F.col(lab) / F.col("recipients"))
                              .cast("double").alias(f"{lab}_rate")
                              for lab in ("bounced", "unsubscribed", "marked_spam")])
+
+
+# Events after which an address should get no more mail.
+STOP_SIGNALS = {"Bounced Email": "bounces", "Unsubscribed": "unsubscribes", "Marked Email as Spam": "complaints"}
+
+
+def suppression_list(members: DataFrame, events: DataFrame) -> DataFrame:
+    """Addresses still in an audience although their mail bounced, they unsubscribed or they
+    complained, with their signals of each kind and the number of audiences to clean.
+
+    Signals are counted per profile before they meet the members, so repeated member rows
+    and busy profiles cost nothing."""
+    signals = (drop_blank_keys(events.where(F.col("metric_name").isin(*STOP_SIGNALS)), ["profile_id"])
+               .select("event_id", "metric_name", "profile_id", "datetime").dropDuplicates(["event_id"])
+               .groupBy("profile_id").agg(*[F.count_if(F.col("metric_name") == name).alias(kind) for name, kind in STOP_SIGNALS.items()],
+                                          F.max("datetime").alias("last_signal")))
+    listed = drop_blank_keys(members, ["email"]).select("kind", "audience_id", "profile_id", normalize_email(F.col("email")).alias("email"))
+    stopped = (listed.select("profile_id", "email").distinct().join(signals, "profile_id").groupBy("email")
+               .agg(*[F.sum(kind).alias(kind) for kind in STOP_SIGNALS.values()], F.max("last_signal").alias("last_signal")))
+    audiences = (listed.join(stopped.select("email"), "email", "left_semi").groupBy("email")
+                 .agg(F.count_distinct("kind", "audience_id").alias("audiences")))
+    return stopped.join(audiences, "email")
