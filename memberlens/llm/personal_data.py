@@ -58,6 +58,10 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(twice)) % 10 == 0
 
 
+def _without_zeros(digits: str) -> str:
+    return digits.lstrip("0")
+
+
 def plain_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans (kind, start, end) by kind and start, and matches that failed their check: a
     card's check digit or an address part above 255.  Digits of another length than a
@@ -66,7 +70,7 @@ def plain_spans(text: str) -> tuple[list[Span], list[Span]]:
     for kind, pattern in enumerate((_IP, _CARD, _PHONE), 1):
         for match in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", match[0])
-            good = (all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match[0].split(".")) if kind == 1
+            good = (all(len(p) <= 3 and int(p or 0) <= 255 for p in map(_without_zeros, match[0].split("."))) if kind == 1
                     else 13 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 9 <= len(digits) <= 15)
             if good:
                 found.append((kind, *match.span()))
@@ -109,7 +113,14 @@ def train_tagger(docs: DataFrame, most_windows: int = TRAINING_WINDOWS) -> Tagge
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["ids", "labels"])
 
     marked = docs.where(F.col("text").rlike("[0-9@]")).select("text").mapInArrow(labelled, "ids binary, labels binary")
-    rows = marked.orderBy(F.xxhash64("ids"), "ids").limit(most_windows).collect()
+    order = F.xxhash64("ids")
+    # Each marked text gives a window or more, so this part of all hashes nearly always holds
+    # enough of them, and tasks send the driver no more than that.
+    part = min(1.0, 4 * most_windows / max(docs.where(F.col("text").rlike("[0-9@]")).count(), 1))
+    lowest = marked.where(order <= int((part - 0.5) * (2**64 - 2**12)))
+    rows = lowest.orderBy(order, "ids").limit(most_windows).collect()
+    if len(rows) < most_windows and part < 1:
+        rows = marked.orderBy(order, "ids").limit(most_windows).collect()
     if not rows:
         return None
     x, y = (np.stack([np.frombuffer(r[k], t) for r in rows]) for k, t in (("ids", np.int16), ("labels", np.int8)))

@@ -298,3 +298,23 @@ def test_source_mix(spark, docs, texts, nothing):
     shards = [r["n"] for r in mix.groupBy("shard").agg(F.sum("words").alias("n")).collect()]
     assert len(shards) == 16 and max(shards) < 2 * min(shards)
     assert source_mixing.mix_sources(nothing)[0].count() == 0
+
+
+def test_long_runs_of_zeros_are_addresses_too():
+    """Made up for the test: more digits than Python turns into a number."""
+    text = "0" * 5000 + ".1.1.1 and 1.2.3." + "0" * 5000 + "256"
+    found, failed = personal_data.plain_spans(text)
+    assert [s for s in found if s[0] == 1] == [(1, 0, 5006)]
+    assert [s[0] for s in failed if s[0] == 1] == [1]
+
+
+def test_training_windows_are_those_with_the_least_hashes(spark, monkeypatch):
+    """Whether the driver gets a part of the windows or all, the same ones are learned from."""
+    seen = []
+    monkeypatch.setattr(personal_data.Tagger, "fit", lambda self, x, y: seen.append(x.tobytes()))
+    rows = spark.createDataFrame([(i, f"call {i} or {i * 7} at x@y.zz") for i in range(3000)], "doc_id int, text string")
+    personal_data.train_tagger(rows, 100)
+    personal_data.train_tagger(rows.limit(3000).repartition(7), 100)
+    monkeypatch.setattr(personal_data, "min", lambda *a: 1.0, raising=False)
+    personal_data.train_tagger(rows, 100)
+    assert seen[0] == seen[1] == seen[2] and len(seen[0]) == 100 * personal_data.WINDOW * 2
