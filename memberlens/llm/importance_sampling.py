@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.counting import corpus_counts
-from memberlens.llm.tables import documents
+from memberlens.llm.tables import documents, stored
 from memberlens.llm.words import slices
 from memberlens.operators.ranking import number_rows
 
@@ -106,7 +106,8 @@ def draw(weighed: DataFrame, percent: int = DRAWN_PERCENT, seed: int = SEED, lea
     The noise depends on the seed and the id alone, so a draw can be repeated."""
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     unit = (F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000.0 * F.log(-F.log(unit))))
+    # Stored, because ranking passes over the rows more than once.
+    scored = stored(weighed.withColumn("score", F.col("weight") + F.floor(-1000.0 * F.log(-F.log(unit)))), "weighed_texts")
     allowed = F.col("n_words") >= least_words
     order = [(~allowed).asc(), F.col("score").desc(), F.col("doc_id").asc_nulls_last()]
     if "text" in weighed.columns:
