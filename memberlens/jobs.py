@@ -458,6 +458,10 @@ def churn_model(spark: SparkSession, root: str) -> DataFrame:
     return churn.churn_model(training, scratch_path(spark, "churn_model")).scores
 
 
+def churn_scores_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_by_cohort(churn_model(spark, root), first_subscriptions(spark, root))
+
+
 def engagement_propensity(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return propensity.engagement_propensity(t.campaigns, t.audience_members, t.email_events,

@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.functions.text import BILLING_PERIOD_LABELS, fill_missing, map_labels
+from memberlens.functions.times import month_start
 from memberlens.plans import subscriptions as subs
 from memberlens.plans.logins import ntz_literal
 from memberlens.plans.members import member_360
@@ -86,3 +88,13 @@ def churn_model(training: DataFrame, model_path: str | None = None) -> ChurnResu
     return ChurnResult(scores=scored.select("user_id", "churned", "in_holdout",
                                             "churn_probability"),
                        model=model, holdout_auc=auc)
+
+
+def churn_by_cohort(scores: DataFrame, first_subscriptions: DataFrame) -> DataFrame:
+    """Churn probability by month and payment plan of the first subscription, over every
+    scored user, held out or not."""
+    period = fill_missing(F.col("billing_period"), "")
+    return (scores.join(first_subscriptions, "user_id")
+            .groupBy(month_start(F.col("post_date")).alias("cohort_month"), map_labels(period, BILLING_PERIOD_LABELS).alias("payment_plan"))
+            .agg(F.count(F.lit(1)).alias("members"), F.count_if("churned").alias("churned"),
+                 F.avg("churn_probability").alias("mean_probability")))

@@ -590,15 +590,24 @@ def approx_open_delay_quantiles(campaigns: DataFrame, events: DataFrame,
                     F.col("_q")[1].cast("double").alias("p90_est")))
 
 
+SKETCH_BITS = 14  # 2 ** 14 registers: a standard error below 1%
+
+
 def approx_campaign_reach(campaigns: DataFrame, members: DataFrame, events: DataFrame,
                           params: EngagementParams = EngagementParams(n=None, search=""),
                           rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct recipient emails and openers per sent campaign, from
-    HyperLogLog++ sketches merged across partitions."""
+    """Estimated distinct recipient emails and openers per sent campaign.
+
+    Each audience is sketched once, and a campaign unites the sketches of its audiences,
+    so members are never repeated for the campaigns that they belong to."""
     eng = Engagement(campaigns, members, events, params)
     lower = normalize_email(F.col("email"))
-    reach = eng.recipient_rows.groupBy("campaign_id").agg(
-        F.approx_count_distinct(lower, rsd).cast("double").alias("recipients_est"))
+    sketches = (drop_blank_keys(members, ["profile_id", "email"]).groupBy("audience_id", "kind")
+                .agg(F.hll_sketch_agg(lower, F.lit(SKETCH_BITS)).alias("sketch")))
+    included = eng.chosen.select("campaign_id", F.explode("audiences").alias("audience_id")).distinct()
+    reach = (included.join(audience_kinds(members), "audience_id").join(sketches, ["audience_id", "kind"])
+             .groupBy("campaign_id")
+             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("recipients_est")))
     opened = eng.credited.where(F.col("opened") > 0).groupBy("campaign_id").agg(
         F.approx_count_distinct(lower, rsd).cast("double").alias("openers_est"))
     return (eng.chosen.select("campaign_id")

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlens import jobs
+from memberlens.plans import engagement as eng
+from tests.builders import table
 from tests.conftest import data_dir
 from tests.test_operators import _union_find
 
@@ -110,3 +112,21 @@ def test_heavy_logins_on_the_log(spark, tables_small):
             assert login not in got
     for login, est in got.items():
         assert 0 <= est and abs(est - exact[login]) <= 0.001 * total
+
+
+def test_churn_by_cohort_covers_every_scored_member(spark, tables_small):
+    rows = jobs.churn_scores_by_cohort(spark, tables_small).collect()
+    months = {}
+    for r in rows:
+        assert 0 <= r["churned"] <= r["members"] and 0 <= r["mean_probability"] <= 1
+        months[r["cohort_month"]] = months.get(r["cohort_month"], 0) + r["members"]
+    assert months == {r["cohort_month"]: r["members"] for r in jobs.subscription_cohorts(spark, tables_small).collect()}
+
+
+def test_reach_counts_an_address_in_two_audiences_once(spark):
+    campaigns = table(spark, "campaigns", [{"id": "c", "name": "n", "status": "Sent", "channel": "email", "audiences": ["a", "b"], "message_ids": []},
+                                           {"id": "d", "name": "m", "status": "Sent", "channel": "email", "audiences": ["z"], "message_ids": []}])
+    members = table(spark, "audience_members", [{"kind": "list", "audience_id": a, "profile_id": p, "email": e} for a, p, e in [
+        ("a", "1", "x@y.z"), ("b", "2", "X@y.z"), ("b", "3", "w@y.z"), ("b", "", "no@y.z"), ("b", "4", None)]])
+    found = eng.approx_campaign_reach(campaigns, members, table(spark, "email_events", []))
+    assert {r["campaign_id"]: r["recipients_est"] for r in found.collect()} == {"c": 2.0, "d": 0.0}
