@@ -29,6 +29,7 @@ PRIOR = 2.0
 WINDOWS = (1, 3, 12)
 CALIBRATION_ROWS = 20_000
 THRESHOLD = 0.3
+UNLEARNED = -3.0  # log-odds without labels
 FEATURES = ["mean", *[f"worst_{w}" for w in WINDOWS], "length"]
 
 _TO_WORDS = LOWER_ASCII.copy()
@@ -122,7 +123,10 @@ def _features(ratio: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method; intercept first."""
+    """Logistic regression by Newton's method; intercept first.  Where nothing was learned,
+    every text gets a low score, as most texts are not toxic."""
+    if not len(y):
+        return (UNLEARNED, *[0.0] * x.shape[1])
     x = np.hstack([np.ones((len(x), 1)), x])
     beta = np.zeros(x.shape[1])
     beta[0] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
@@ -143,7 +147,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     The counts take in the whole texts of four in five labelled documents.  The curve is
     fitted on at most ``calibration_rows`` of the others.  Null and empty texts score
     like any text without words; a null label is no label, and without labels every
-    score is 0.5 or below.  Other columns are ignored.
+    score is below 0.05.  Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))

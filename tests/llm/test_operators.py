@@ -259,6 +259,8 @@ def test_toxicity(spark, nothing):
     right = sum(scores[i]["predicted"] == toxic for i, _, toxic in rows[800:])
     assert right > 390 and all(0 <= r["score"] <= 1 for r in scores.values()) and len(scores) == 1200
     assert toxicity.score_toxicity(nothing, docs.select("doc_id", "toxic").limit(0)).count() == 0
+    unlearned = toxicity.score_toxicity(docs.limit(50), docs.select("doc_id", "toxic").limit(0)).collect()
+    assert len(unlearned) == 50 and not any(r["predicted"] for r in unlearned)
 
 
 def test_pieces_spell_every_text(docs, texts, nothing):
