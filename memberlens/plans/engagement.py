@@ -287,8 +287,9 @@ class Engagement:
         pipeline have been written."""
         if "matcher" in self.__dict__:
             self.__dict__.pop("matcher").release()
-        if "activity" in self.__dict__:
-            self.__dict__.pop("activity").unpersist()
+        for name in ("profile_counts", "activity"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
 
     @cached_property
     def _rows(self) -> list[tuple]:
@@ -376,10 +377,12 @@ class Engagement:
     @cached_property
     def profile_counts(self) -> DataFrame:
         """Opens and clicks per (campaign, profile), every repeat counted: the
-        matched events, or all window events where the label falls back."""
+        matched events, or all window events where the label falls back.  Persisted,
+        because they are counted before they meet the recipients."""
         active = drop_blank_keys(self.activity, ["profile_id"])
         return (self.matcher.match(active, self._takers)
-                .groupBy("campaign_id", "profile_id").agg(*_label_sums()))
+                .groupBy("campaign_id", "profile_id").agg(*_label_sums())
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
     def recipient_rows(self) -> DataFrame:
