@@ -1,11 +1,11 @@
-"""Toxicity of documents, from two Kneser-Ney language models.
+"""Toxicity of documents, from how often each class uses words and word pairs.
 
-One word-pair model is counted on toxic documents and one on ordinary ones.  An
+Both are counted on toxic documents and on ordinary ones.  An
 expression's count is discounted by its distinct contexts, not its repeats, so rare
 ones and those that only copies of one text share fall back on contexts counted
-over both classes.  Both models give that backoff the same share of weight, and an
+over both classes.  Both classes give that backoff the same share of weight, and an
 expression that neither class has established says nothing.  A text is
-judged by how much likelier the toxic model finds it per word, over the whole text
+judged by how much likelier its words are in toxic documents, over the whole text
 and in its worst passages; a logistic curve turns that into a probability.
 """
 
