@@ -5,7 +5,9 @@ shingles that come first in any fixed order (a quarter of each set, and one more
 order here puts widespread shingles last, so common passages bring few together.
 Every such shingle therefore names a pivot, the least set that holds it, and a document
 joins the region of each pivot it meets this way: documents on the boundary of several
-regions are in all of them, so both ends of a link always meet somewhere.  Inside a
+regions are in all of them, so both ends of a link always meet somewhere.  Regions first
+compare small bitmaps, whose distance never exceeds that of the sets, and only documents
+that may still have a partner send their texts.  Inside a
 region, what isn't covered by shingles of others drops out; a pivot connects all within
 the radius, and every document outside the largest connected part becomes a pivot in
 turn, compared with those that the triangle inequality leaves within reach.  Pairs
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +72,80 @@ def _widespread(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
     return {"slices": table}
 
 
+def parity_bitmaps(sets: np.ndarray, at: np.ndarray) -> pa.Array:
+    """For each set, the parity of its shingles in each of two to four times as many cells
+    as it has shingles (a power of two, at least 64).  Two sets differ in at least as many
+    shingles as their bitmaps differ in bits, also after halves are folded together."""
+    sizes = np.diff(at)
+    widths = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    starts = np.concatenate([[0], np.cumsum(widths)])
+    cell = np.repeat(starts[:-1], sizes) + (sets & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.zeros(starts[-1], bool)
+    places, times = np.unique(cell, return_counts=True)
+    odd[places] = times & 1
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(np.packbits(odd, bitorder="little"))])
+
+
+def may_link(sizes: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+    """Which sets of a region may have a partner in it.  Sets come in ascending order of
+    size; linked ones differ so little in size that their bitmaps are equally wide or one is
+    twice as wide."""
+    possible = np.zeros(len(sizes), bool)
+    widths = np.array([len(b) // 8 for b in bitmaps])
+    for width in np.unique(widths):
+        narrow = np.flatnonzero(widths == width)
+        wide = np.flatnonzero(widths == 2 * width)
+        members = np.concatenate([narrow, wide])
+        bits = np.frombuffer(b"".join(bitmaps[i] for i in narrow), np.uint64).reshape(-1, width)
+        if len(wide):
+            halves = np.frombuffer(b"".join(bitmaps[i] for i in wide), np.uint64).reshape(-1, 2, width)
+            bits = np.concatenate([bits, halves[:, 0] ^ halves[:, 1]])
+        size = sizes[members]
+        first = np.searchsorted(size, -(-size * PERCENT // 100))
+        last = np.searchsorted(size, size * 100 // PERCENT, "right")
+        for i in range(len(members)):
+            if possible[members[i]]:
+                continue
+            near = slice(first[i], last[i])
+            apart = np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64)
+            found = apart * (100 + PERCENT) <= (100 - PERCENT) * (size[near] + size[i])
+            if found.sum() > 1:  # a set always finds itself
+                possible[members[near][found]] = True
+    return possible
+
+
+def _possible_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Region rows that may have a partner, for rows sorted by region, size and set."""
+    waiting: list[pa.RecordBatch] = []
+
+    def checked() -> pa.RecordBatch:
+        region = pa.Table.from_batches(waiting).combine_chunks()
+        keys = region.column("set_key").to_numpy()
+        region = region.filter(pa.array(np.append(True, keys[1:] != keys[:-1])))  # splits may send one set twice
+        kept = may_link(region.column("n_shingles").to_numpy(), region.column("bitmap").to_pylist())
+        return region.select(["set_key", "pivot"]).filter(pa.array(kept)).combine_chunks()
+
+    for batch in batches:
+        pivots = batch.column("pivot").to_numpy()
+        edges = [0, *(np.flatnonzero(pivots[1:] != pivots[:-1]) + 1).tolist(), len(pivots)]
+        found = []
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            if start == end:
+                continue
+            if waiting and waiting[0].column("pivot")[0].as_py() != pivots[start]:
+                found.append(checked())
+                waiting.clear()
+            waiting.append(batch.slice(start, end - start))
+        if found:
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+    if waiting:
+        yield from checked().to_batches()
+
+
 def _described(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Set key and size of each row, and the shingles by which it looks for pivots; rows of
-    one split with equal sets look once."""
+    """Set key, size and bitmap of each row, and the shingles by which it looks for pivots;
+    of rows of one split with equal sets, the first has the bitmap and looks."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches):
@@ -82,13 +156,14 @@ def _described(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 if key in seen:
                     reach[i] = 0
                 seen.add(key)
+            bitmaps = pc.if_else(pa.array(reach > 0), parity_bitmaps(sets, at), None)
             row = np.repeat(np.arange(len(sizes)), sizes)
             sets = sets[np.lexsort((ranks.value[_cells(sets)], row))]  # stable: equal ranks stay in order of their hashes
             leading = sets[np.arange(len(sets)) - at[row] < reach[row]].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys), pa.array(sizes.astype(np.int64)),
+                [batch.column("doc_id"), pa.array(keys), pa.array(sizes.astype(np.int64)), bitmaps,
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(reach)]).astype(np.int32)), pa.array(leading))],
-                ["doc_id", "set_key", "n_shingles", "leading"])
+                ["doc_id", "set_key", "n_shingles", "bitmap", "leading"])
 
     return described
 
@@ -194,7 +269,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     slices_with = corpus_counts(texts.select("text"), _widespread, CELLS).get("slices", np.zeros(CELLS, np.int64))
     ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(slices_with, 255).astype(np.uint8))
-    described = texts.mapInArrow(_described(ranks), "doc_id bigint, set_key bigint, n_shingles bigint, leading array<bigint>")
+    described = texts.mapInArrow(_described(ranks), "doc_id bigint, set_key bigint, n_shingles bigint, bitmap binary, leading array<bigint>")
     rows = stored(described.drop("leading"), "shingle_sets")
     met = described.select("set_key", "n_shingles", F.explode("leading").alias("shingle")) \
         .selectExpr("set_key", "n_shingles", "min(set_key) over (partition by shingle) as pivot", "count(*) over (partition by shingle) as sets") \
@@ -203,7 +278,10 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     sized = "over (partition by pivot order by n_shingles, set_key)"
     regions = stored(met.selectExpr("set_key", "pivot", "n_shingles", f"lag(n_shingles) {sized} as smaller", f"lead(n_shingles) {sized} as larger")
                      .where(f"100 * smaller >= {PERCENT} * n_shingles or {PERCENT} * larger <= 100 * n_shingles").select("set_key", "pivot"), "regions")
-    members = texts.mapInArrow(_keyed_texts, "set_key bigint, bytes bigint, packed binary").join(regions, "set_key")
+    outlined = rows.where("bitmap is not null").select("set_key", "n_shingles", "bitmap").join(regions, "set_key")
+    possible = stored(outlined.repartition("pivot").sortWithinPartitions("pivot", "n_shingles", "set_key")
+                      .mapInArrow(_possible_members, "set_key bigint, pivot bigint"), "possible_members")
+    members = texts.mapInArrow(_keyed_texts, "set_key bigint, bytes bigint, packed binary").join(possible, "set_key")
     links = members.repartition("pivot").sortWithinPartitions("pivot", "set_key").mapInArrow(_region_links, "src bigint, dst bigint")
     parts = connected_components(stored(links.distinct(), "links"))
     least = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))

@@ -102,6 +102,23 @@ def test_near_copies(docs, texts, nothing):
     assert near_copies.group_near_copies(nothing).count() == 0
 
 
+def test_bitmaps_lose_no_link():
+    """Made-up sets around a few bases, of sizes that straddle the widths of bitmaps."""
+    rng, sets = np.random.default_rng(8), []
+    for size in (1, 3, 31, 33, 60, 70, 120, 130, 500):
+        base = rng.integers(0, 2**63, size, dtype=np.uint64)
+        sets += [np.unique(np.concatenate([base[int(size * cut):], rng.integers(0, 2**63, more, dtype=np.uint64)]))
+                 for cut, more in ((0, 0), (0.1, 0), (0.2, 1), (0, size // 4), (0.5, size // 2))]
+        sets.append(rng.integers(0, 2**63, size, dtype=np.uint64))
+    sets = sorted((s for s in sets if len(s)), key=len)
+    at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    possible = near_copies.may_link(np.diff(at), near_copies.parity_bitmaps(np.concatenate(sets), at).to_pylist())
+    linked = {i for i, a in enumerate(sets) for j, b in enumerate(sets)
+              if i != j and 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))}
+    assert linked and linked <= set(np.flatnonzero(possible).tolist())
+    assert not possible[[i for i, s in enumerate(sets) if len(s) == 500 and i not in linked]].any()
+
+
 def test_repeated_text(docs, texts, nothing):
     seen, want = set(), {}
     for i, t in texts.items():
