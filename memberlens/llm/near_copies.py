@@ -168,14 +168,34 @@ def _described(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return described
 
 
-def _keyed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()
-    for batch in slices(batches):
-        keys = _set_keys(*shingle_sets(batch.column("text")))
-        new = np.array([k not in seen and not seen.add(k) for k in keys.tolist()])
-        texts = [t.encode() for t in batch.column("text").filter(pa.array(new)).fill_null("").to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array([len(t) for t in texts], pa.int64()),
-                                          pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())], ["set_key", "bytes", "packed"])
+def _bit(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of a table of 64-bit masks that stands for each key, and the bit in it."""
+    keys = keys.view(np.uint64)
+    return _cells(keys), np.int64(1) << ((keys >> np.uint64(36)) & np.uint64(63)).astype(np.int64)
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """A bit for each set whose text is needed."""
+    table = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        np.bitwise_or.at(table, *_bit(batch.column("set_key").to_numpy()))
+    return {"mask": table}
+
+
+def _keyed_texts(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The packed text of each different set that is wanted, and of a few that share its bit."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in slices(batches):
+            keys = _set_keys(*shingle_sets(batch.column("text")))
+            cell, bit = _bit(keys)
+            new = (wanted.value[cell] & bit) != 0
+            new[new] = [k not in seen and not seen.add(k) for k in keys[new].tolist()]
+            texts = [t.encode() for t in batch.column("text").filter(pa.array(new)).fill_null("").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array([len(t) for t in texts], pa.int64()),
+                                              pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())], ["set_key", "bytes", "packed"])
+
+    return keyed
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,7 +301,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     outlined = rows.where("bitmap is not null").select("set_key", "n_shingles", "bitmap").join(regions, "set_key")
     possible = stored(outlined.repartition("pivot").sortWithinPartitions("pivot", "n_shingles", "set_key")
                       .mapInArrow(_possible_members, "set_key bigint, pivot bigint"), "possible_members")
-    members = texts.mapInArrow(_keyed_texts, "set_key bigint, bytes bigint, packed binary").join(possible, "set_key")
+    wanted = docs.sparkSession.sparkContext.broadcast(corpus_counts(possible.select("set_key"), _wanted, CELLS).get("mask", np.zeros(CELLS, np.int64)))
+    members = texts.mapInArrow(_keyed_texts(wanted), "set_key bigint, bytes bigint, packed binary").join(possible, "set_key")
     links = members.repartition("pivot").sortWithinPartitions("pivot", "set_key").mapInArrow(_region_links, "src bigint, dst bigint")
     parts = connected_components(stored(links.distinct(), "links"))
     least = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
