@@ -15,15 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.counting import corpus_counts
 from memberlens.llm.language_mixture import held_out
 from memberlens.llm.tables import documents, stored
 from memberlens.llm.words import LOWER_ASCII, mixed, slices, text_bytes, word_hashes, word_spans
 
-CELLS = 1 << 20
+ALL_WORDS = 0  # stands for any word where words are counted
+COUNTED_AT_ONCE = 4_000_000
 DISCOUNT = 2.5
 PRIOR = 2.0
 WINDOWS = (1, 3, 12)
@@ -36,44 +36,65 @@ _TO_WORDS = LOWER_ASCII.copy()
 _TO_WORDS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Per word: its row, its cell, the cell of its pair with the word before it, and
+def _expressions(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Per word: its row, its hash, the hash of its pair with the word before it, and
     hashes of what stands before the word and before the pair.  Case and ASCII
     punctuation don't count, and a row's first word follows nothing."""
     data, offsets = text_bytes(batch.column("text"))
     data = _TO_WORDS[data]
     first, end, row = word_spans(data, offsets)
     hashes = word_hashes(data, first, end)
-    before = np.zeros((3, len(hashes)), np.uint64)
-    before[0] = hashes
+    before = np.zeros((2, len(hashes)), np.uint64)
     for back in (1, 2):
-        same = row[back:] == row[:-back]
-        before[back, back:] = np.where(same, hashes[:-back], 0)
+        before[back - 1, back:] = np.where(row[back:] == row[:-back], hashes[:-back], 0)
+    return row, hashes, mixed(before[0] * np.uint64(3) + hashes), before[0], before[1]
 
-    def cell(x: np.ndarray) -> np.ndarray:
-        return (x >> np.uint64(44)).astype(np.int64)
 
-    return row, cell(hashes), cell(mixed(before[1] * np.uint64(3) + hashes)), before[1], before[2]
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each class uses each word and pair, and which of 64 groups of contexts it
+    had; the row of ``ALL_WORDS`` counts the words of the class."""
+    held: list[tuple[np.ndarray, ...]] = []
 
+    def counted() -> Iterator[pa.RecordBatch]:
+        toxic, keys, contexts = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        for k in (0, 1):
+            own = keys[toxic == k]
+            if not len(own):
+                continue
+            order = np.argsort(own)
+            own, bits = own[order], np.uint64(1) << (contexts[toxic == k][order] & np.uint64(63))
+            first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            times, masks = np.diff(np.append(first, len(own))), np.bitwise_or.reduceat(bits, first)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(own[first].view(np.int64), ALL_WORDS)), pa.array(np.full(len(first) + 1, k, np.int32)),
+                pa.array(np.append(times, len(own) // 2)), pa.array(np.append(masks.view(np.int64), -1))], ["expression", "toxic", "n", "mask"])
 
-def _count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-    """Counts of words and pairs by class, and which of 64 groups of contexts each had."""
-    tables = {f"{kind} {k}": np.zeros(CELLS, np.int64) for kind in ("word", "pair", "mask word", "mask pair") for k in (0, 1)}
     for batch in slices(batches):
-        row, word, pair, before, before_pair = _cells(batch)
+        row, word, pair, before, before_pair = _expressions(batch)
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[row]
-        for k in (0, 1):
-            here = toxic == k
-            for kind, cells, context in (("word", word, before), ("pair", pair, before_pair)):
-                tables[f"{kind} {k}"] += np.bincount(cells[here], minlength=CELLS)
-                np.bitwise_or.at(tables[f"mask {kind} {k}"], cells[here], np.int64(1) << (context[here] & np.uint64(63)).astype(np.int64))
-    return tables
+        held.append((np.tile(toxic, 2), np.concatenate([word, pair]), np.concatenate([before, before_pair])))
+        if sum(len(keys) for _, keys, _ in held) > COUNTED_AT_ONCE:
+            yield from counted()
+    if held:
+        yield from counted()
+
+
+def established_expressions(labelled: DataFrame) -> DataFrame:
+    """``expression, seen_0, seen_1``: discounted counts by class of the words and pairs that a
+    class uses in enough different contexts."""
+    def of_class(k: int, value: str) -> Column:
+        return F.when(F.col("toxic") == k, F.col(value)).otherwise(F.lit(0).cast("bigint"))
+
+    counts = labelled.mapInArrow(_count, "expression bigint, toxic int, n bigint, mask bigint").groupBy("expression").agg(
+        *[F.sum(of_class(k, "n")).alias(f"n_{k}") for k in (0, 1)], *[F.bit_or(of_class(k, "mask")).alias(f"mask_{k}") for k in (0, 1)])
 
+    def seen(k: int) -> Column:
+        contexts = -64 * F.log(F.greatest(64 - F.bit_count(f"mask_{k}"), F.lit(0.5)) / 64)  # about how many set these bits
+        kept = F.greatest(contexts - DISCOUNT, F.lit(0.0)) / F.greatest(contexts, F.lit(1.0))
+        return F.when(F.col("expression") == ALL_WORDS, F.col(f"n_{k}").cast("double")).otherwise(F.col(f"n_{k}") * kept)
 
-def _contexts(mask: np.ndarray) -> np.ndarray:
-    """About how many distinct contexts set the bits of each mask."""
-    clear = 64 - np.bitwise_count(mask.view(np.uint64)).astype(np.float64)
-    return -64 * np.log(np.maximum(clear, 0.5) / 64)
+    return counts.select("expression", *[seen(k).alias(f"seen_{k}") for k in (0, 1)]).where("seen_0 + seen_1 > 0")
 
 
 class ToxicityModel:
@@ -84,26 +105,26 @@ class ToxicityModel:
     probability only as far as the class's own counts carry it.
     """
 
-    def __init__(self, counts: dict[str, np.ndarray]):
-        def table(name: str) -> np.ndarray:
-            return counts.get(name, np.zeros(CELLS, np.int64))
-
-        words = [table(f"word {k}").sum() + 1 for k in (0, 1)]
-        self.ratios = {}
-        for kind in ("word", "pair"):
-            seen = []
-            for k in (0, 1):
-                contexts = _contexts(table(f"mask {kind} {k}"))
-                seen.append(table(f"{kind} {k}") * np.maximum(contexts - DISCOUNT, 0) / np.maximum(contexts, 1))
-            shared = seen[0] + seen[1]
-            above = [np.log((seen[k] + PRIOR) / (shared * words[k] / sum(words) + PRIOR)) for k in (0, 1)]
-            self.ratios[kind] = (above[1] - above[0]).astype(np.float32)
-            self.established = shared > 0
+    def __init__(self, expressions: pa.Table):
+        keys = expressions.column("expression").to_numpy()
+        seen = [expressions.column(f"seen_{k}").to_numpy() for k in (0, 1)]
+        words = [s[keys == ALL_WORDS].sum() + 1 for s in seen]
+        above = [np.log((s + PRIOR) / ((seen[0] + seen[1]) * w / sum(words) + PRIOR)) for s, w in zip(seen, words, strict=True)]
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ratios = np.append((above[1] - above[0])[order], 0).astype(np.float32)
+
+    def _found(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        different, back = np.unique(hashes.view(np.int64), return_inverse=True)
+        place = np.searchsorted(self.keys, different)
+        known = self.keys[place] == different
+        return known[back], np.where(known, self.ratios[place], np.float32(0))[back]
 
     def ratio(self, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
         """Log of toxic over ordinary probability for each word: by its pair where that
         is established, else by the word alone."""
-        return np.where(self.established[pair], self.ratios["pair"][pair], self.ratios["word"][word])
+        known, by_pair = self._found(pair)
+        return np.where(known, by_pair, self._found(word)[1])
 
 
 def _features(ratio: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -157,11 +178,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     # Labels grow with the documents, so they are never broadcast; hashing them lets
     # texts stream past without a sort.
     counted = texts.join(known.where(~fits_curve).hint("shuffle_hash"), "doc_id").select("text", "toxic")
-    model = spark.sparkContext.broadcast(ToxicityModel(corpus_counts(counted, _count, CELLS)))
+    model = spark.sparkContext.broadcast(ToxicityModel(established_expressions(counted).toArrow()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, word, pair, *_ = _cells(batch)
+            row, word, pair, *_ = _expressions(batch)
             found = _features(model.value.ratio(word, pair), row, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c) for c in found.T]], ["doc_id", *FEATURES])
 
