@@ -26,6 +26,7 @@ ALL_WORDS = 0  # stands for any word where words are counted
 COUNTED_AT_ONCE = 4_000_000
 DISCOUNT = 2.5
 PRIOR = 2.0
+LEAST_ORDINARY = 4.0  # rarer expressions of ordinary texts alone say almost nothing
 WINDOWS = (1, 3, 12)
 CALIBRATION_ROWS = 20_000
 THRESHOLD = 0.3
@@ -82,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def established_expressions(labelled: DataFrame) -> DataFrame:
     """``expression, seen_0, seen_1``: discounted counts by class of the words and pairs that a
-    class uses in enough different contexts."""
+    class uses in enough different contexts to say something."""
     def of_class(k: int, value: str) -> Column:
         return F.when(F.col("toxic") == k, F.col(value)).otherwise(F.lit(0).cast("bigint"))
 
@@ -94,7 +95,8 @@ def established_expressions(labelled: DataFrame) -> DataFrame:
         kept = F.greatest(contexts - DISCOUNT, F.lit(0.0)) / F.greatest(contexts, F.lit(1.0))
         return F.when(F.col("expression") == ALL_WORDS, F.col(f"n_{k}").cast("double")).otherwise(F.col(f"n_{k}") * kept)
 
-    return counts.select("expression", *[seen(k).alias(f"seen_{k}") for k in (0, 1)]).where("seen_0 + seen_1 > 0")
+    return counts.select("expression", *[seen(k).alias(f"seen_{k}") for k in (0, 1)]).where(
+        (F.col("seen_1") > 0) | (F.col("seen_0") >= LEAST_ORDINARY))
 
 
 class ToxicityModel:
