@@ -168,17 +168,17 @@ def _described(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return described
 
 
-def _bit(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def key_bit(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell of a table of 64-bit masks that stands for each key, and the bit in it."""
     keys = keys.view(np.uint64)
     return _cells(keys), np.int64(1) << ((keys >> np.uint64(36)) & np.uint64(63)).astype(np.int64)
 
 
-def _wanted(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-    """A bit for each set whose text is needed."""
+def wanted_keys(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """A bit for each key, such as that of a set whose text is needed."""
     table = np.zeros(CELLS, np.int64)
     for batch in batches:
-        np.bitwise_or.at(table, *_bit(batch.column("set_key").to_numpy()))
+        np.bitwise_or.at(table, *key_bit(batch.column(0).to_numpy()))
     return {"mask": table}
 
 
@@ -188,7 +188,7 @@ def _keyed_texts(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iter
         seen: set[int] = set()
         for batch in slices(batches):
             keys = _set_keys(*shingle_sets(batch.column("text")))
-            cell, bit = _bit(keys)
+            cell, bit = key_bit(keys)
             new = (wanted.value[cell] & bit) != 0
             new[new] = [k not in seen and not seen.add(k) for k in keys[new].tolist()]
             texts = [t.encode() for t in batch.column("text").filter(pa.array(new)).fill_null("").to_pylist()]
@@ -301,7 +301,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     outlined = rows.where("bitmap is not null").select("set_key", "n_shingles", "bitmap").join(regions, "set_key")
     possible = stored(outlined.repartition("pivot").sortWithinPartitions("pivot", "n_shingles", "set_key")
                       .mapInArrow(_possible_members, "set_key bigint, pivot bigint"), "possible_members")
-    wanted = docs.sparkSession.sparkContext.broadcast(corpus_counts(possible.select("set_key"), _wanted, CELLS).get("mask", np.zeros(CELLS, np.int64)))
+    wanted = docs.sparkSession.sparkContext.broadcast(corpus_counts(possible.select("set_key"), wanted_keys, CELLS).get("mask", np.zeros(CELLS, np.int64)))
     members = texts.mapInArrow(_keyed_texts(wanted), "set_key bigint, bytes bigint, packed binary").join(possible, "set_key")
     links = members.repartition("pivot").sortWithinPartitions("pivot", "set_key").mapInArrow(_region_links, "src bigint, dst bigint")
     parts = connected_components(stored(links.distinct(), "links"))

@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.llm.counting import corpus_counts
 from memberlens.llm.language_mixture import held_out
+from memberlens.llm.near_copies import CELLS, key_bit, wanted_keys
 from memberlens.llm.tables import documents, stored
 from memberlens.llm.words import LOWER_ASCII, mixed, slices, text_bytes, word_hashes, word_spans
 
@@ -179,7 +181,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     fits_curve = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     # Labels grow with the documents, so they are never broadcast; hashing them lets
     # texts stream past without a sort.
-    counted = texts.join(known.where(~fits_curve).hint("shuffle_hash"), "doc_id").select("text", "toxic")
+    learned = known.where(~fits_curve)
+    key = F.xxhash64("doc_id").alias("key")
+    bits = spark.sparkContext.broadcast(corpus_counts(learned.select(key), wanted_keys, CELLS).get("mask", np.zeros(CELLS, np.int64)))
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that have a label, and a few others, so that most texts without one stay where they are."""
+        for batch in batches:
+            cell, bit = key_bit(batch.column("key").to_numpy())
+            yield batch.select(["doc_id", "text"]).filter(pa.array((bits.value[cell] & bit) != 0))
+
+    counted = texts.select("doc_id", "text", key).mapInArrow(labelled, "doc_id bigint, text string").join(learned.hint("shuffle_hash"), "doc_id").select("text", "toxic")
     model = spark.sparkContext.broadcast(ToxicityModel(established_expressions(counted).toArrow()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
