@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.functions.times import utc_date
 from memberlens.sinks.versioned import VersionedTable
 from memberlens.sources.schemas import NOT_NULL, SITE_TABLES, UNIQUE_FIRST_COLUMN, schema_of
 from memberlens.sources.tables import table_path
@@ -119,23 +117,18 @@ def arrival_batches(df: DataFrame, batch_rows: int) -> DataFrame:
             .drop("_f", "_row", "_offset"))
 
 
-def merge_new_events(store: VersionedTable, batch: DataFrame, batch_no: int) -> None:
-    """Insert the batch's unknown event ids into the store; known ids stay as
-    they are.  The store is partitioned by UTC month and copies of an event
-    share its time, so only the batch's months are read for the key check."""
-    fresh = batch.dropDuplicates(["event_id"]).withColumn(
-        "month", F.trunc(utc_date(F.col("datetime")), "month"))
-    months = [r["month"] for r in fresh.select("month").distinct().collect()]
-    stored = store.read_all()
-    if stored is not None and months:
-        known = stored.where(F.col("month").isin(*months)).select("event_id")
-        fresh = fresh.join(known, "event_id", "left_anti")
-    version = store.stage(fresh, partition_by=["month"], cluster_by="datetime")
-    store.commit(version, note=str(batch_no))
+def new_events(numbered: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each event id that the store lacks, once, in the first batch that brings it.
 
-
-def read_event_store(spark: SparkSession, path: str) -> DataFrame | None:
-    return VersionedTable(spark, path).read_all()
+    Batches are told apart by ``_batch``, so this is the merge of all of them by event id,
+    however many there are."""
+    others = [c for c in numbered.columns if c not in ("event_id", "_batch")]
+    fresh = (numbered.groupBy("event_id").agg(F.min(F.struct("_batch", *others)).alias("_first"))
+             .select("event_id", *[f"_first.{c}" for c in (*others, "_batch")]))
+    if stored is None:
+        return fresh
+    known = stored.select(F.col("event_id").alias("_known"))
+    return fresh.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti")
 
 
 def incremental_events_load(events: DataFrame, store_path: str,
@@ -144,22 +137,11 @@ def incremental_events_load(events: DataFrame, store_path: str,
     event id.  A rerun goes on with the events whose ids the store lacks, so
     neither a restart, a source that has grown, nor another batch size
     duplicates or loses events.  Returns the store's content."""
-    spark = events.sparkSession
-    store = VersionedTable(spark, store_path)
+    store = VersionedTable(events.sparkSession, store_path)
     cols = ["event_id", "metric_id", "profile_id", "datetime"]
     numbered = arrival_batches(events, batch_rows).select(*cols, "_batch")
-    stored = store.read_all()
-    if stored is not None:
-        known = stored.select(F.col("event_id").alias("_known"))
-        numbered = numbered.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti")
-    # The source is numbered once into a copy partitioned by batch (a fresh
-    # folder of this run beside the store), so each batch reads only its own
-    # partition instead of scanning the whole source again.
-    arrivals = f"{store.path}/_arrivals/{uuid.uuid4().hex}"
-    numbered.write.partitionBy("_batch").parquet(arrivals)
-    staged = spark.read.schema(numbered.schema).parquet(arrivals)
-    pending = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect())
-    for b in pending:
-        merge_new_events(store, staged.where(F.col("_batch") == b).drop("_batch"), b)
-    content = read_event_store(spark, store_path)
+    # All batches are merged and written by one job; after that, each is committed by itself.
+    staged = store.stage_each(new_events(numbered, store.read_all()), "_batch")
+    store.commit_each((version, str(batch)) for batch, version in staged)
+    content = store.read_all()
     return (events.where(F.lit(False)) if content is None else content).select(*cols)

@@ -150,6 +150,31 @@ def test_incremental_load_takes_rows_added_later_and_other_batch_sizes(spark, ta
     assert everything.count() == events.select("event_id").distinct().count()
 
 
+def test_incremental_load_costs_no_job_per_batch(spark, scratch):
+    from memberlens.sources.loading import incremental_events_load
+    from memberlens.sinks.versioned import VersionedTable
+
+    def jobs_of(name, batch_rows):
+        spark.sparkContext.setJobGroup(name, name)
+        loaded = incremental_events_load(events, f"{scratch}/{name}", batch_rows)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        assert sorted(r["event_id"] for r in loaded.collect()) == sorted(f"e{i}" for i in range(300))
+        return jobs, [r["note"] for r in VersionedTable(spark, f"{scratch}/{name}").commit_records()]
+
+    # the last 100 rows are copies of the first ones
+    rows = spark.range(0, 400, 1, 1).selectExpr(
+        "concat('e', id % 300) event_id", "'m' metric_id", "'Opened Email' metric_name", "'p' profile_id",
+        "timestamp_seconds(id % 300) datetime", "cast(null as map<string,string>) event_properties")
+    rows.write.parquet(f"{scratch}/events")
+    events = spark.read.parquet(f"{scratch}/events")
+    try:
+        few, many = jobs_of("few", 200), jobs_of("many", 10)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert few[1] == ["0", "1"] and many[1] == [str(n) for n in range(30)]
+    assert many[0] <= few[0] + 2
+
+
 def test_published_text_keeps_fractions_of_a_second_and_grid_order(spark):
     rows = spark.sql("select id, timestamp_ntz'2024-01-02 03:04:05.25' as at from range(1, 13)")
     grid = {r["row_no"]: r["cells"] for r in publish.text_grid(rows, {"id": "ID", "at": "At"}, ["id"]).collect()}
