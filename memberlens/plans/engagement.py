@@ -146,25 +146,45 @@ def audience_kinds(members: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
-def campaign_recipients(campaigns: DataFrame, members: DataFrame,
-                        audience_bound: int | None = None, distinct: bool = True) -> DataFrame:
-    """Distinct (campaign, profile, email) of each campaign's resolved audiences,
-    with non-blank email and profile.  Email keeps its case here.
-    ``audience_bound`` is the number of (campaign, audience) entries when the
-    caller already counted it.  ``distinct=False`` keeps repeats (a member of
-    two included audiences), for consumers that are insensitive to them."""
+def resolved_audiences(campaigns: DataFrame, members: DataFrame, audience_bound: int | None = None) -> DataFrame:
+    """``(campaign_id, audience_id, kind, earlier)`` for the included audiences that exist;
+    ``earlier`` lists those of the campaign that come before this one in order of their ids.
+
+    ``audience_bound`` is the number of (campaign, audience) entries when the caller
+    already counted it.  They come from the campaigns dimension, so the table is broadcast
+    and members are never shuffled by audience, of which one may hold a large share."""
     included = campaigns.select(F.col("id").alias("campaign_id"),
                                 F.explode("audiences").alias("audience_id")).distinct()
-    resolved = included.join(audience_kinds(members), "audience_id")
-    # (campaign, audience) pairs come from the campaigns dimension; counted
-    # there, they bound the resolved table.  Broadcast, the member table is
-    # streamed past it and never shuffled by audience (one audience may hold a
-    # large share of all members).  The distinct combines copies map-side.
     bound = included.count() if audience_bound is None else audience_bound
-    valid = drop_blank_keys(members, ["profile_id", "email"])
-    rows = (valid.join(broadcast_bounded(resolved, bound), ["audience_id", "kind"])
-            .select("campaign_id", "profile_id", "email"))
-    return rows.distinct() if distinct else rows
+    resolved = included.join(audience_kinds(members), "audience_id")
+    listed = resolved.groupBy("campaign_id").agg(F.sort_array(F.collect_list(F.struct("audience_id", "kind"))).alias("_all"))
+    return broadcast_bounded(listed.select("campaign_id", "_all", F.posexplode("_all").alias("_n", "_one")).select(
+        "campaign_id", "_one.audience_id", "_one.kind",
+        F.slice("_all.audience_id", F.lit(1), F.col("_n")).alias("earlier")), bound)
+
+
+def _held_audiences(resolved: DataFrame, members: DataFrame, *person: Column) -> DataFrame:
+    """Each ``person`` among the recipients of any campaign, with the included audiences
+    that hold it.  Nothing is repeated per campaign, so this grows with the members alone."""
+    return (drop_blank_keys(members, ["profile_id", "email"])
+            .join(F.broadcast(resolved.select("audience_id", "kind").distinct()), ["audience_id", "kind"], "left_semi")
+            .groupBy(*person).agg(F.sort_array(F.collect_set("audience_id")).alias("held")))
+
+
+def _per_campaign(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+    """One row per row of ``rows`` and campaign that includes an audience in ``held``.  Of
+    several such audiences the first counts, so no repeats have to be removed afterwards."""
+    columns = [c for c in rows.columns if c != "held"]
+    return (rows.withColumn("audience_id", F.explode("held")).join(resolved, "audience_id")
+            .where(~F.arrays_overlap("held", "earlier")).select("campaign_id", *columns))
+
+
+def campaign_recipients(campaigns: DataFrame, members: DataFrame,
+                        audience_bound: int | None = None) -> DataFrame:
+    """Distinct (campaign, profile, email) of each campaign's resolved audiences,
+    with non-blank email and profile.  Email keeps its case here."""
+    resolved = resolved_audiences(campaigns, members, audience_bound)
+    return _per_campaign(_held_audiences(resolved, members, F.col("profile_id"), F.col("email")), resolved)
 
 
 def audience_sizes(campaigns: DataFrame, members: DataFrame) -> DataFrame:
@@ -385,18 +405,22 @@ class Engagement:
                 .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
-    def recipient_rows(self) -> DataFrame:
-        """Recipient (campaign, profile, email) rows, repeats kept: grouped sums,
-        maxima and distinct counts downstream do not need them removed, which
-        saves a shuffle of the whole recipient list."""
+    def audiences(self) -> DataFrame:
+        """The resolved audiences of the chosen campaigns."""
         chosen = self.chosen.select(F.col("campaign_id").alias("id"), "audiences")
-        return campaign_recipients(chosen, self.members,
-                                   audience_bound=sum(len(row[3] or []) for row in self._rows), distinct=False)
+        return resolved_audiences(chosen, self.members, sum(len(row[3] or []) for row in self._rows))
+
+    @cached_property
+    def recipient_rows(self) -> DataFrame:
+        """Recipient (campaign, profile, email) rows, repeats kept, for grouped sums over a
+        few campaigns: they do not need repeats removed, which saves a shuffle."""
+        return (drop_blank_keys(self.members, ["profile_id", "email"]).join(self.audiences, ["audience_id", "kind"])
+                .select("campaign_id", "profile_id", "email"))
 
     @cached_property
     def recipients(self) -> DataFrame:
         """Distinct recipient (campaign, profile, email) rows."""
-        return self.recipient_rows.distinct()
+        return _per_campaign(_held_audiences(self.audiences, self.members, F.col("profile_id"), F.col("email")), self.audiences)
 
     @cached_property
     def recipient_counts(self) -> DataFrame:
@@ -420,7 +444,7 @@ class Engagement:
         recipient list is never joined or sorted for crediting."""
         counts = self.profile_counts
         # Counted on the persisted per-profile counts, so the check is cheap; when
-        # small enough the recipients are streamed past a broadcast copy
+        # small enough the members are streamed past a broadcast copy
         # instead of being shuffled.
         counts = broadcast_bounded(counts, counts.count())
         active = self.recipient_rows.join(counts, ["campaign_id", "profile_id"])
