@@ -187,18 +187,24 @@ def campaign_recipients(campaigns: DataFrame, members: DataFrame,
     return _per_campaign(_held_audiences(resolved, members, F.col("profile_id"), F.col("email")), resolved)
 
 
+def count_recipients(resolved: DataFrame, members: DataFrame, name: str, *person: Column) -> DataFrame:
+    """``campaign_id`` and the number of different ``person``s among its recipients, as ``name``.
+
+    Persons held by the same audiences are counted together before they meet the campaigns."""
+    alike = _held_audiences(resolved, members, *person).groupBy("held").agg(F.count(F.lit(1)).alias("_n"))
+    return _per_campaign(alike, resolved).groupBy("campaign_id").agg(F.sum("_n").alias(name))
+
+
 def audience_sizes(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     """Recipients, profiles and distinct lower-cased emails per campaign that
     lists any audience."""
-    listed = campaigns.where(F.size("audiences") > 0).select(F.col("id").alias("campaign_id"))
-    rec = campaign_recipients(campaigns, members)
-    sizes = rec.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("recipients"),
-        F.count_distinct("profile_id").alias("profiles"),
-        F.count_distinct(normalize_email(F.col("email"))).alias("emails"))
-    return (listed.join(sizes, "campaign_id", "left")
-            .select("campaign_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                     for c in ("recipients", "profiles", "emails")]))
+    sizes = campaigns.where(F.size("audiences") > 0).select(F.col("id").alias("campaign_id"))
+    resolved = resolved_audiences(campaigns, members)
+    profile, email = F.col("profile_id"), F.col("email")
+    for name, person in (("recipients", [profile, email]), ("profiles", [profile]), ("emails", [normalize_email(email).alias("email")])):
+        sizes = sizes.join(count_recipients(resolved, members, name, *person), "campaign_id", "left")
+    return sizes.select("campaign_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                         for c in ("recipients", "profiles", "emails")])
 
 
 # ---------------------------------------------------------------- events

@@ -40,3 +40,9 @@ def test_campaign_recipients_are_shuffled_before_they_are_repeated(tables):
     assert rows_of(found, "campaign_id", "profile_id", "email") == [
         ("c1", "p1", "A@x.example"), ("c1", "p2", "a@x.example"), ("c1", "p3", "c@x.example"), ("c2", "p3", "c@x.example")]
     assert not re.search(r"hashpartitioning\(campaign_id#\d+, profile_id", plan(found))
+
+
+def test_audience_sizes_count_members_held_by_the_same_audiences_together(tables):
+    sizes = eng.audience_sizes(*tables[:2])
+    assert rows_of(sizes, "campaign_id", "recipients", "profiles", "emails") == [("c1", 3, 3, 2), ("c2", 1, 1, 1), ("c3", 0, 0, 0)]
+    assert not re.search(r"hashpartitioning\(campaign_id#\d+, [a-z]", plan(sizes))
