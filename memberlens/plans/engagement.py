@@ -445,15 +445,16 @@ class Engagement:
     @cached_property
     def credited(self) -> DataFrame:
         """Per active (campaign, profile) recipient: the email its counts go to
-        (the greatest of its emails in that campaign) and the counts.  Only the
-        small set of active profiles meets the recipients here, so the full
-        recipient list is never joined or sorted for crediting."""
+        (the greatest of its emails in that campaign) and the counts.  Members meet
+        the active profiles before the campaigns, so they are never repeated for
+        campaigns in which they did nothing."""
         counts = self.profile_counts
         # Counted on the persisted per-profile counts, so the check is cheap; when
         # small enough the members are streamed past a broadcast copy
         # instead of being shuffled.
         counts = broadcast_bounded(counts, counts.count())
-        active = self.recipient_rows.join(counts, ["campaign_id", "profile_id"])
+        active = (drop_blank_keys(self.members, ["profile_id", "email"]).join(counts, "profile_id")
+                  .join(self.audiences, ["campaign_id", "audience_id", "kind"]))
         return active.groupBy("campaign_id", "profile_id").agg(
             F.max("email").alias("email"), F.max("opened").alias("opened"),
             F.max("clicked").alias("clicked"))

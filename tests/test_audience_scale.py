@@ -46,3 +46,10 @@ def test_audience_sizes_count_members_held_by_the_same_audiences_together(tables
     sizes = eng.audience_sizes(*tables[:2])
     assert rows_of(sizes, "campaign_id", "recipients", "profiles", "emails") == [("c1", 3, 3, 2), ("c2", 1, 1, 1), ("c3", 0, 0, 0)]
     assert not re.search(r"hashpartitioning\(campaign_id#\d+, [a-z]", plan(sizes))
+
+
+def test_openers_meet_members_before_campaigns(tables, monkeypatch):
+    monkeypatch.setattr(eng, "broadcast_bounded", lambda df, *bound: df)  # as with very many openers
+    found = eng.approx_campaign_reach(*tables)
+    assert rows_of(found.select("campaign_id", F.round("openers_est").alias("n")), "campaign_id", "n") == [("c1", 1), ("c2", 1), ("c3", 0)]
+    assert not re.search(r"Join \[campaign_id#\d+, profile_id#\d+\]", plan(found))
