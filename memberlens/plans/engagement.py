@@ -428,6 +428,10 @@ class Engagement:
         """Distinct recipient (campaign, profile, email) rows."""
         return _per_campaign(_held_audiences(self.audiences, self.members, F.col("profile_id"), F.col("email")), self.audiences)
 
+    def reach(self) -> DataFrame:
+        """Distinct lower-cased recipient emails per campaign, as ``recipients``."""
+        return count_recipients(self.audiences, self.members, "recipients", normalize_email(F.col("email")).alias("email"))
+
     @cached_property
     def recipient_counts(self) -> DataFrame:
         """Each recipient of each chosen campaign with its counts; a profile
@@ -551,12 +555,11 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, events: DataF
     among them, and open and click rates."""
     eng = Engagement(campaigns, members, events, params)
     lower = normalize_email(F.col("email"))
-    reach = eng.recipient_rows.groupBy("campaign_id").agg(
-        F.count_distinct(lower).alias("recipients"))
-    active = eng.credited.groupBy("campaign_id").agg(
-        F.count_distinct(F.when(F.col("opened") > 0, lower)).alias("openers"),
-        F.count_distinct(F.when(F.col("clicked") > 0, lower)).alias("clickers"))
-    per_campaign = reach.join(active, "campaign_id", "left")
+    active = (eng.credited.groupBy("campaign_id", lower.alias("email"))
+              .agg(F.max("opened").alias("opened"), F.max("clicked").alias("clicked"))
+              .groupBy("campaign_id").agg(F.count_if(F.col("opened") > 0).alias("openers"),
+                                          F.count_if(F.col("clicked") > 0).alias("clickers")))
+    per_campaign = eng.reach().join(active, "campaign_id", "left")
     def rate(c: str) -> Column:
         return F.when(F.col("recipients") > 0, F.col(c) / F.col("recipients")).cast("double")
 

@@ -53,3 +53,9 @@ def test_openers_meet_members_before_campaigns(tables, monkeypatch):
     found = eng.approx_campaign_reach(*tables)
     assert rows_of(found.select("campaign_id", F.round("openers_est").alias("n")), "campaign_id", "n") == [("c1", 1), ("c2", 1), ("c3", 0)]
     assert not re.search(r"Join \[campaign_id#\d+, profile_id#\d+\]", plan(found))
+
+
+def test_campaign_performance_counts_recipients_by_audience(tables):
+    found = eng.campaign_performance(*tables)
+    assert rows_of(found, "campaign_id", "recipients", "openers") == [("c1", 2, 1), ("c2", 1, 1), ("c3", 0, 0)]
+    assert "held#" in plan(found) and not re.search(r"Join \[campaign_id#\d+, profile_id#\d+\]", plan(found))
