@@ -675,10 +675,8 @@ def campaign_deliverability(campaigns: DataFrame, members: DataFrame, events: Da
     named = named.persist(StorageLevel.MEMORY_AND_DISK)  # a few rows per campaign and segment, read twice
     counts = (Matcher(engine.segments, named).match(named).groupBy("campaign_id")
               .agg(*[F.sum(F.when(F.col("label") == lab, F.col("events")).otherwise(0)).alias(lab) for lab in labels]))
-    reach = engine.recipients.groupBy("campaign_id").agg(
-        F.count_distinct(normalize_email(F.col("email"))).alias("recipients"))
     out = (engine.chosen.select("campaign_id", F.col("campaign").alias("name"))
-           .join(reach, "campaign_id", "left").join(counts, "campaign_id", "left")
+           .join(engine.reach(), "campaign_id", "left").join(counts, "campaign_id", "left")
            .select("campaign_id", "name",
                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                      for c in ("recipients", *labels)]))

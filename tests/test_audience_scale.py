@@ -59,3 +59,9 @@ def test_campaign_performance_counts_recipients_by_audience(tables):
     found = eng.campaign_performance(*tables)
     assert rows_of(found, "campaign_id", "recipients", "openers") == [("c1", 2, 1), ("c2", 1, 1), ("c3", 0, 0)]
     assert "held#" in plan(found) and not re.search(r"Join \[campaign_id#\d+, profile_id#\d+\]", plan(found))
+
+
+def test_deliverability_counts_recipients_by_audience(tables):
+    found = eng.campaign_deliverability(*tables)
+    assert rows_of(found, "campaign_id", "recipients") == [("c1", 2), ("c2", 1), ("c3", 0)]
+    assert not re.search(r"hashpartitioning\(campaign_id#\d+, (profile_id|email|lower)", plan(found))
