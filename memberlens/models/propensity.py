@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -28,16 +29,17 @@ FEATURES = ("received", "opened_campaigns", "clicked_campaigns", "opens", "click
             "live_member", "paying_member")
 
 
-def _history(rc: DataFrame, ranks: tuple[int, int]) -> DataFrame:
-    lo, hi = ranks
-    window = rc.where((F.col("rank") >= lo) & (F.col("rank") <= hi))
-    per = window.groupBy("campaign_id", "email").agg(F.sum("opened").alias("o"),
-                                                     F.sum("clicked").alias("c"))
-    return per.groupBy("email").agg(
-        F.count(F.lit(1)).cast("double").alias("received"),
-        F.count_if(F.col("o") > 0).cast("double").alias("opened_campaigns"),
-        F.count_if(F.col("c") > 0).cast("double").alias("clicked_campaigns"),
-        F.log1p(F.sum("o")).alias("opens"), F.log1p(F.sum("c")).alias("clicks"))
+def _per_email(counts: DataFrame, ranks: tuple[int, int]) -> DataFrame:
+    """One row per email of ``counts``: features over the newsletters of these ranks, and
+    ``label``, whether it opened the latest one (null if it didn't receive that)."""
+    inside = F.col("rank").between(*ranks)
+    return counts.groupBy("email").agg(
+        F.count_if(inside).cast("double").alias("received"),
+        F.count_if(inside & (F.col("opened") > 0)).cast("double").alias("opened_campaigns"),
+        F.count_if(inside & (F.col("clicked") > 0)).cast("double").alias("clicked_campaigns"),
+        F.log1p(F.sum(F.when(inside, F.col("opened")).otherwise(0))).alias("opens"),
+        F.log1p(F.sum(F.when(inside, F.col("clicked")).otherwise(0))).alias("clicks"),
+        F.max(F.when(F.col("rank") == 1, (F.col("opened") > 0).cast("double"))).alias("label"))
 
 
 def engagement_propensity(campaigns, members, events, users, posts, postmeta,
@@ -51,16 +53,14 @@ def engagement_propensity(campaigns, members, events, users, posts, postmeta,
     ranked = engine.chosen.select("campaign_id", "rank")
 
     def counts(source: eng.Engagement) -> DataFrame:
-        return (source.recipient_counts.join(F.broadcast(ranked), "campaign_id")
-                .withColumn("email", normalize_email(F.col("email"))))
+        return source.totals("campaign_id").join(F.broadcast(ranked), "campaign_id")
 
-    rc = counts(engine)
     # Earlier newsletters go on collecting opens after the latest one is sent; those
     # would tell the model its label.
     sent = engine.chosen.where("rank = 1").select(F.col("anchor").alias("_sent"))
     known = events.join(F.broadcast(sent), F.col("datetime") < F.col("_sent")).drop("_sent")
-    before = counts(eng.Engagement(campaigns, members, known,
-                                   replace(engine.params, metric_ids=tuple(engine.metric_ids.items()))))
+    before = eng.Engagement(campaigns, members, known,
+                            replace(engine.params, metric_ids=tuple(engine.metric_ids.items())))
     accounts = users.select(F.col("ID").alias("user_id"),
                             normalize_email(F.col("user_email")).alias("email"))
     live = loyalty.live_owners(posts, postmeta, users).select("user_id").distinct()
@@ -71,19 +71,21 @@ def engagement_propensity(campaigns, members, events, users, posts, postmeta,
                                    F.max(F.coalesce("paying_member", F.lit(0.0)))
                                    .alias("paying_member")))
 
-    def featurize(hist: DataFrame, emails: DataFrame) -> DataFrame:
-        out = emails.join(hist, "email", "left").join(state, "email", "left")
-        return out.fillna(0.0, subset=list(FEATURES))
+    def with_state(emails: DataFrame) -> DataFrame:
+        return emails.join(state, "email", "left").fillna(0.0, subset=list(FEATURES))
 
-    latest = rc.where(F.col("rank") == 1).groupBy("email").agg(
-        (F.sum("opened") > 0).cast("double").alias("label"))
-    train = featurize(_history(before, (2, history + 1)), latest)
-    everyone = rc.select("email").distinct()
-    current = featurize(_history(rc, (1, history)), everyone)
+    # Read for its labels and again for the scores.
+    recent = _per_email(counts(engine), (1, history)).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = recent.where("label is not null").select("email", "label")
+    # Fitting passes over its rows several times.
+    train = with_state(_per_email(counts(before), (2, history + 1)).drop("label").join(latest, "email")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
     ]).fit(train)
-    scored = model.transform(current).select(
-        "email", *FEATURES, vector_to_array("probability")[1].alias("open_probability"))
-    return scored.join(latest, "email", "left").withColumnRenamed("label", "opened_latest")
+    train.unpersist()
+    before.release()
+    return model.transform(with_state(recent)).select(
+        "email", *FEATURES, vector_to_array("probability")[1].alias("open_probability"),
+        F.col("label").alias("opened_latest"))

@@ -463,12 +463,12 @@ class Engagement:
             F.max("email").alias("email"), F.max("opened").alias("opened"),
             F.max("clicked").alias("clicked"))
 
-    def totals(self) -> DataFrame:
-        """Opens and clicks summed per lower-cased recipient email; recipients
-        without activity get zeros.  Every recipient row contributes zeros and
+    def totals(self, *keys: str) -> DataFrame:
+        """Opens and clicks summed per lower-cased recipient email, and per campaign if
+        ``keys`` holds ``campaign_id``; recipients without activity get zeros.  Every recipient row contributes zeros and
         every credited profile its counts to one grouped sum, so the recipient
         emails need no separate distinct or join."""
-        return _sum_by_email(self.recipient_rows, self.credited, [])
+        return _sum_by_email(self.recipient_rows, self.credited, list(keys))
 
 
 def _label_sums(suffix: str = "") -> list[Column]:
