@@ -28,6 +28,7 @@ MODEL = "piece_bpe_32k.model"
 KNOWN_WORDS = 20_000
 RECALLED_WORDS = 200_000
 COUNTED_WORDS = 200_000
+DECODED_IDS = 500_000
 # a word takes the space before it along; longer runs are cut, and spare spaces stand alone
 WORD = "\x20?[^\x20]{1,48}|\x20"
 BYTE_COST = 20.0
@@ -173,6 +174,18 @@ def encode(docs: DataFrame, pieces: Pieces, most_words: int = KNOWN_WORDS) -> Da
     return texts.mapInArrow(encoded, "doc_id bigint, ids array<int>")
 
 
+def _id_slices(batches: Iterator[pa.RecordBatch], most: int = DECODED_IDS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most ``most`` ids; a longer row comes alone."""
+    for batch in batches:
+        start = total = 0
+        for i, n in enumerate(batch.column("ids").value_lengths().to_pylist()):
+            if total + (n or 0) > most and i > start:
+                yield batch.slice(start, i - start)
+                start, total = i, 0
+            total += n or 0
+        yield batch.slice(start)
+
+
 def decode(tokens: DataFrame, pieces: Pieces) -> DataFrame:
     """``tokens`` with the ``text`` that each row's ``ids`` spell; ids that aren't pieces are left out."""
     names = tokens.columns
@@ -180,7 +193,7 @@ def decode(tokens: DataFrame, pieces: Pieces) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = pa.array([*text, b""], pa.large_binary())
-        for batch in batches:
+        for batch in _id_slices(batches):
             ids = batch.column("ids")
             flat = ids.flatten().to_numpy(zero_copy_only=False)
             parts = spelled.take(pa.array(np.where((flat >= 0) & (flat < len(text)), flat, len(text))))

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,6 +237,12 @@ def test_counts_of_plain_forms_leave_out_what_the_tagger_adds(spark):
     assert got == {1: (2, 0, 0, 0, 3), 2: (0, 0, 0, 0, 1)}
 
 
+def test_pieces_are_decoded_in_bounded_slices():
+    batch = pa.record_batch({"doc_id": list(range(6)), "ids": pa.array([[1, 2], None, [3], [4] * 9, [], [5]], pa.list_(pa.int32()))})
+    cut = list(pieces._id_slices([batch, batch.slice(0, 0)], 4))
+    assert [part.num_rows for part in cut] == [3, 1, 2, 0] and pa.Table.from_batches(cut).to_pylist() == batch.to_pylist()
+
+
 def test_only_a_failed_check_of_its_kind_blocks_a_tagged_span():
     """All numbers are made up."""
     text = "4111.1111.1111.1111 or 4111111111111112 or 555-123-4567"
