@@ -130,3 +130,14 @@ def test_reach_counts_an_address_in_two_audiences_once(spark):
         ("a", "1", "x@y.z"), ("b", "2", "X@y.z"), ("b", "3", "w@y.z"), ("b", "", "no@y.z"), ("b", "4", None)]])
     found = eng.approx_campaign_reach(campaigns, members, table(spark, "email_events", []))
     assert {r["campaign_id"]: r["recipients_est"] for r in found.collect()} == {"c": 2.0, "d": 0.0}
+
+
+def test_one_pass_over_an_address_gives_its_label_and_features(spark):
+    """All addresses are made up."""
+    from memberlens.models.propensity import _per_email
+
+    counts = spark.createDataFrame([("a@x.example", 1, 2, 0), ("a@x.example", 2, 0, 0), ("a@x.example", 3, 5, 5), ("b@x.example", 3, 1, 0)],
+                                   "email string, rank int, opened bigint, clicked bigint")
+    got = {r["email"]: (r["received"], r["opened_campaigns"], r["clicked_campaigns"], r["clicks"], r["label"])
+           for r in _per_email(counts, (1, 2)).collect()}
+    assert got == {"a@x.example": (2, 1, 0, 0, 1), "b@x.example": (0, 0, 0, 0, None)}
