@@ -18,7 +18,7 @@ from memberlens.llm.language_mixture import UNKNOWN, learn_languages, predict_la
 from memberlens.llm.near_copies import group_near_copies
 from memberlens.llm.pieces import encoding
 from memberlens.llm.source_mixing import WORD, mix_sources
-from memberlens.llm.tables import documents, stored
+from memberlens.llm.tables import documents, in_small_batches, stored
 
 
 ROW = "_row"
@@ -27,6 +27,7 @@ ROW = "_row"
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for every row, from the row's place in its file.
     Neither a missing nor a repeated ``doc_id`` then matters."""
+    docs = in_small_batches(docs)
     number = (F.shiftright(F.xxhash64("_metadata.file_path"), 1) + F.col("_metadata.row_index")).alias(ROW)
     try:
         return docs.select("*", number)

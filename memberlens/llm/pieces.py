@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.tables import documents
+from memberlens.llm.tables import documents, in_small_batches
 from memberlens.llm.words import slices
 
 MODEL = "piece_bpe_32k.model"
@@ -158,7 +158,7 @@ def encode(docs: DataFrame, pieces: Pieces, most_words: int = KNOWN_WORDS) -> Da
     Null and empty texts have no ids.  Characters without a piece become byte pieces, so
     :func:`decode` gives every text back exactly.  Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = {r["word"]: np.array(r["ids"], np.int32).tobytes()
              for r in best_pieces(frequent_words(texts, most_words), pieces).collect()}
     table = docs.sparkSession.sparkContext.broadcast(WordTable(pieces, known))
@@ -204,7 +204,7 @@ def decode(tokens: DataFrame, pieces: Pieces) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "text"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(decoded, f"{schema}, text string")
+    return in_small_batches(tokens).mapInArrow(decoded, f"{schema}, text string")
 
 
 def encoding(docs: DataFrame, folder: str | None = None) -> DataFrame:

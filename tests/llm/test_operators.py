@@ -243,6 +243,18 @@ def test_pieces_are_decoded_in_bounded_slices():
     assert [part.num_rows for part in cut] == [3, 1, 2, 0] and pa.Table.from_batches(cut).to_pylist() == batch.to_pylist()
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    """All texts are made up."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": pa.array([batch.nbytes], pa.int64())})
+
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text")).coalesce(1)
+    pieces.encode(docs, pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)), 50)
+    found = [r["bytes"] for r in docs.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+
+
 def test_only_a_failed_check_of_its_kind_blocks_a_tagged_span():
     """All numbers are made up."""
     text = "4111.1111.1111.1111 or 4111111111111112 or 555-123-4567"
