@@ -129,8 +129,10 @@ def read_event_pages(spark: SparkSession, events_path: str, metrics_path: str):
         F.coalesce(F.col("e.attributes.event_properties"),
                    F.create_map().cast("map<string,string>")).alias("event_properties"))
     metrics = read_metric_pages(spark, metrics_path)
+    # Copies are rare, so looking for them before the shuffle would only sort, and spill, every
+    # event once more.
     good = (rows.where(F.col("datetime").isNotNull()).drop("datetime_text")
-            .dropDuplicates(["event_id"])
+            .repartition("event_id").dropDuplicates(["event_id"])
             .join(broadcast_bounded(metrics, metrics.count()), "metric_id", "left")
             .select("event_id", "metric_id", "metric_name", "profile_id", "datetime",
                     "event_properties"))
