@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.functions.times import utc_date
 from memberlens.plans import engagement as eng
 from memberlens.sinks.publish import read_csv_table, write_csv
 from memberlens.sinks.versioned import VersionedTable
@@ -44,10 +43,7 @@ def import_pages(spark: SparkSession, exports: str, folder: str) -> None:
             ("metrics", read_metric_pages(spark, f"{exports}/metrics")),
             ("rejected_events", rejected)):
         table.write.parquet(table_path(folder, name))
-    # Sorted by time before they are written, so each task fills few day folders and a busy
-    # day is still written by several tasks.
-    (events.withColumn("day", utc_date(F.col("datetime"))).repartitionByRange("datetime")
-     .write.partitionBy("day").parquet(table_path(folder, "email_events")))
+    events.write.partitionBy("day").parquet(table_path(folder, "email_events"))
 
 
 def engagement_from_exports(spark: SparkSession, exports: str, destination: str,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.functions.times import parse_instant
+from memberlens.functions.times import parse_instant, utc_date
 from memberlens.operators.relational import broadcast_bounded
 
 CAMPAIGN_LIST_SCHEMA = (
@@ -36,6 +36,8 @@ EVENT_PAGE_SCHEMA = (
     "event_properties: MAP<STRING, STRING>>, relationships: STRUCT<profile: "
     "STRUCT<data: STRUCT<id: STRING>>>>>, links STRUCT<next: STRING>, metric_id STRING")
 
+EVENT_TIMES_SCHEMA = "data ARRAY<STRUCT<id: STRING, attributes: STRUCT<datetime: STRING>>>"
+
 
 def _pages(spark: SparkSession, schema: str, path: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
@@ -112,13 +114,25 @@ def read_metric_pages(spark: SparkSession, path: str) -> DataFrame:
             .groupBy("metric_id").agg(F.max("metric_name").alias("metric_name")))
 
 
+def _moved_copies(spark: SparkSession, events_path: str) -> DataFrame:
+    """``_id, _first``: events whose copies differ in time, with the earliest of their times.
+    Hardly any do, and only ids and times are read and shuffled to find them."""
+    return (_pages(spark, EVENT_TIMES_SCHEMA, events_path).select(F.explode("data").alias("e"))
+            .select(F.col("e.id").alias("event_id"), parse_instant(F.col("e.attributes.datetime")).alias("datetime"))
+            .groupBy("event_id").agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+            .where(F.col("_first") < F.col("_last")).select(F.col("event_id").alias("_id"), "_first"))
+
+
 def read_event_pages(spark: SparkSession, events_path: str, metrics_path: str):
     """Typed events from pages under ``metric_id=…`` folders.
 
     Returns ``(events, quarantine)``: events hold each event id once with its
-    UTC instant, metric name from the catalogue, a null profile when absent
+    UTC instant and day, metric name from the catalogue, a null profile when absent
     and an empty map for null properties; rows whose time does not parse go to
     quarantine instead.
+
+    Events come in ranges of time, sorted by day, so they can be written in folders by day
+    as they are: each task fills few folders and a busy day is still written by several tasks.
     """
     pages = _pages(spark, EVENT_PAGE_SCHEMA, events_path)
     rows = pages.select("metric_id", F.explode("data").alias("e")).select(
@@ -129,13 +143,17 @@ def read_event_pages(spark: SparkSession, events_path: str, metrics_path: str):
         F.coalesce(F.col("e.attributes.event_properties"),
                    F.create_map().cast("map<string,string>")).alias("event_properties"))
     metrics = read_metric_pages(spark, metrics_path)
-    # Copies are rare, so looking for them before the shuffle would only sort, and spill, every
-    # event once more.
+    moved = _moved_copies(spark, events_path)
+    # Copies of one time meet in the shuffle that puts events in order of time, so whole
+    # events are shuffled, and sorted, only once.
     good = (rows.where(F.col("datetime").isNotNull()).drop("datetime_text")
-            .repartition("event_id").dropDuplicates(["event_id"])
+            .join(broadcast_bounded(moved, moved.count()), F.col("event_id").eqNullSafe(F.col("_id")), "left")
+            .where(F.col("_first").isNull() | (F.col("datetime") == F.col("_first"))).drop("_id", "_first")
+            .repartitionByRange("datetime", "event_id").withColumn("day", utc_date(F.col("datetime")))
+            .dropDuplicates(["day", "datetime", "event_id"])
             .join(broadcast_bounded(metrics, metrics.count()), "metric_id", "left")
             .select("event_id", "metric_id", "metric_name", "profile_id", "datetime",
-                    "event_properties"))
+                    "event_properties", "day"))
     bad = rows.where(F.col("datetime").isNull()).select(
         "event_id", "metric_id", "profile_id", "datetime_text")
     return good, bad
@@ -145,12 +163,10 @@ def import_email_events(spark: SparkSession, events_path: str, metrics_path: str
                         destination: str) -> DataFrame:
     """Import event pages into a day-partitioned event table, with unparseable
     rows written to a quarantine table beside it; returns the imported events."""
-    from memberlens.functions.times import utc_date
     from memberlens.sinks.versioned import VersionedTable
 
     good, bad = read_event_pages(spark, events_path, metrics_path)
     events = VersionedTable(spark, f"{destination}/events")
-    events.replace(good.withColumn("day", utc_date(F.col("datetime"))), partition_by=["day"],
-                   cluster_by="datetime")
+    events.replace(good, partition_by=["day"])
     VersionedTable(spark, f"{destination}/quarantine").replace(bad)
     return events.current().drop("day")

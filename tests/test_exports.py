@@ -95,6 +95,30 @@ def test_a_campaign_on_two_pages_stays_one_row(spark, tmp_path):
     assert sorted(r["id"] for r in found.collect()) == ["c1", "c2"]
 
 
+def test_whole_events_are_shuffled_once_into_ranges_of_time(spark, tmp_path):
+    listed = [event(f"e{n}", f"2024-01-{1 + n * 7 % 28:02}T00:00:{n % 60:02}Z", "p1", "m1") for n in range(280)]
+    root = write(tmp_path, {**PAGES, "events/metric_id=o": [{"data": listed}, {"data": listed}], "events/metric_id=k": [{"data": []}]})
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        good, _ = pages.read_event_pages(spark, f"{root}/events", f"{root}/metrics")
+        found = [part for part in good.select("event_id", "datetime", "day").rdd.glom().collect() if part]
+    finally:
+        spark.conf.set(setting, "true")
+    assert sorted(r["event_id"] for part in found for r in part) == sorted(e["id"] for e in listed)
+    assert all([r["day"] for r in part] == sorted(r["day"] for r in part) for part in found)
+    spans = sorted((min(r["datetime"] for r in part), max(r["datetime"] for r in part)) for part in found)
+    assert len(spans) > 1 and all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
+
+
+def test_an_event_exported_with_two_times_is_kept_once_at_the_earlier(spark, tmp_path):
+    later, earlier = (event("1", f"2024-01-{day}T00:00:00Z", "p1", "m1") for day in ("20", "03"))
+    root = write(tmp_path, {**PAGES, "events/metric_id=o": [{"data": [later]}, {"data": [earlier, later, event("2", "2024-01-20T00:00:00Z", "p1", "m1")]}],
+                            "events/metric_id=k": [{"data": []}]})
+    good, _ = pages.read_event_pages(spark, f"{root}/events", f"{root}/metrics")
+    assert sorted((r["event_id"], str(r["day"])) for r in good.collect()) == [("1", "2024-01-03"), ("2", "2024-01-20")]
+
+
 @pytest.mark.parametrize("arguments", [
     ["pages", "--out", "x"], ["report", "--tables", "x", "--name", "nothing"], ["report", "--tables", "x", "--name", "points_ledger", "--n", "3"],
     ["report", "--tables", "x", "--name", "DataFrame"], ["refresh", "--tables", "x", "--out", "y", "--search", "z"]])
